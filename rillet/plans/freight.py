@@ -95,6 +95,15 @@ def read_quote_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_text_lines(spark, path, "text")
 
 
+def parse_and_save(
+    spark: SparkSession, text_path: str, csv_folder: str, json_folder: str, mode: str = "errorifexists"
+) -> DataFrame:
+    """Read quote text files, parse every line, save CSV and JSON; return the parsed rows."""
+    parsed = parse_quotes(read_quote_lines(spark, text_path))
+    save_parsed(parsed, csv_folder, json_folder, mode)
+    return parsed
+
+
 # ---- reports over a folder of tables --------------------------------------------
 
 

@@ -250,3 +250,10 @@ FROM h JOIN w USING (ResponseId) GROUP BY ALL
 ONE_ROW_PER_RESPONSE_DUCKDB = """
 SELECT DISTINCT * FROM survey_responses
 """
+
+LANGUAGE_ARRAYS_DUCKDB = """
+SELECT ResponseId,
+       string_split(trim(LanguageHaveWorkedWith, ' '), ';') AS language_have,
+       string_split(trim(LanguageWantToWorkWith, ' '), ';') AS language_want
+FROM survey_responses
+"""
