@@ -66,11 +66,11 @@ def snapshot_writer(
         log = _committed(spark, folder)
         previous = None
         if log is not None:
-            if log.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+            newest = log.where(F.col("batch_id") <= batch_id).orderBy(F.col("batch_id").desc()).first()
+            if newest is not None and newest["batch_id"] == batch_id:
                 return
-            last = log.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).first()
-            if last is not None:
-                previous = spark.read.parquet(last["path"])
+            if newest is not None:
+                previous = spark.read.parquet(newest["path"])
         path = f"{folder.rstrip('/')}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         build(batch, previous, spark).write.mode("errorifexists").parquet(path)
         entry = spark.createDataFrame([(int(batch_id), path)], _LOG_SCHEMA)
