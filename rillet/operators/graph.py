@@ -3,7 +3,7 @@
 Min-label propagation with pointer jumping: every round each node takes the smallest
 label among itself and its neighbours, then jumps to the label of its label. Labels
 only ever shrink towards the smallest node id of the component, so the loop stops
-when a round changes nothing. Each round is two joins and an aggregation; the label
+as soon as no link joins two different labels. Each round is two joins and an aggregation; the label
 table is checkpointed every round so the lineage stays one round deep.
 """
 
@@ -32,8 +32,13 @@ def connected_components(
     )
     links = one_way.union(one_way.select(b.alias("a"), a.alias("b"))).distinct().checkpoint()
 
-    labels = links.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("label")).checkpoint()
-    while True:
+    labels = (
+        links.groupBy("a")
+        .agg(F.min("b").alias("nl"))
+        .select("a", F.least(F.col("a"), F.col("nl")).alias("label"))
+        .checkpoint()
+    )
+    while not _settled(links, labels):
         neighbour_min = (
             links.join(labels.select(F.col("a").alias("b"), F.col("label").alias("nl")), "b")
             .groupBy("a")
@@ -42,7 +47,7 @@ def connected_components(
         stepped = labels.join(neighbour_min, "a", "left").select(
             "a", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
         )
-        jumped = (
+        labels = (
             stepped.alias("x")
             .join(stepped.alias("y"), F.col("x.label") == F.col("y.a"), "left")
             .select(
@@ -53,16 +58,19 @@ def connected_components(
             )
             .checkpoint()
         )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "a")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
 
     return nodes.join(
         labels.select(F.col("a").alias(node), F.col("label")), node, "left"
     ).select(node, F.coalesce(F.col("label"), F.col(node)).alias(component))
+
+
+def _settled(links: DataFrame, labels: DataFrame) -> bool:
+    """True when no link joins two different labels.
+
+    Then every component carries one label, and it is the component's smallest node,
+    because that node's label can never be anything but itself.
+    """
+    left = labels.select(F.col("a"), F.col("label").alias("la"))
+    right = labels.select(F.col("a").alias("b"), F.col("label").alias("lb"))
+    differing = links.join(left, "a").join(right, "b").where(F.col("la") != F.col("lb"))
+    return differing.limit(1).count() == 0

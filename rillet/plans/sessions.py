@@ -97,7 +97,7 @@ def rolling_active(joined: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
     Each user-day covers the window ends from that day until the user's next active
     day or ``days - 1`` days later, whichever is first, so the covered spans of one
     user never overlap; counting covered ends per day is then an exact distinct count
-    done with map-side partial sums.
+    done with map-side partial sums in a single pass over the joined rows.
     """
     user_days = _user_days(joined)
     nxt = F.lead("day").over(Window.partitionBy("userid").orderBy("day"))
@@ -108,13 +108,17 @@ def rolling_active(joined: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
             F.coalesce(F.date_sub(F.col("_next"), 1), F.date_add(F.col("day"), days - 1)),
         ).alias("_to"),
     )
-    covered = (
-        spans.select(F.explode(F.sequence("_from", "_to")).alias("day"))
+    # Offset 0 of a span is the user-day itself, so it also marks the day as active.
+    return (
+        spans.select(F.posexplode(F.sequence("_from", "_to")).alias("_offset", "day"))
         .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("active_28d"))
+        .agg(
+            F.count(F.lit(1)).alias("active_28d"),
+            F.max(F.col("_offset") == 0).alias("_active"),
+        )
+        .where(F.col("_active"))
+        .drop("_active")
     )
-    active_days = user_days.select("day").distinct()
-    return covered.join(active_days, "day", "left_semi")
 
 
 def first_session(joined: DataFrame) -> DataFrame:
@@ -191,18 +195,26 @@ def earliest_start(starts: DataFrame) -> DataFrame:
 
 
 def conflicting_sessions(channels: DataFrame) -> DataFrame:
-    """Sessions listed with two or more different (user, channel) combinations."""
-    return (
+    """Sessions listed with two or more different (user, channel) combinations.
+
+    One pass finds them: a session has two combinations exactly when the smallest and
+    largest (user, channel) pair differ (NULL counting as a value). The distinct user
+    and channel counts are then taken over the rows of those sessions only, so the
+    costly distinct aggregation never runs over the whole table.
+    """
+    combo = F.struct("userid", "channel")
+    found = (
         channels.groupBy("sessionid")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("userid").alias("users"),
-            F.count_distinct("channel").alias("channels"),
-            F.count_distinct(F.struct("userid", "channel")).alias("_combos"),
-        )
-        .where(F.col("_combos") >= 2)
-        .drop("_combos")
+        .agg(F.count(F.lit(1)).alias("rows"), F.min(combo).alias("_lo"), F.max(combo).alias("_hi"))
+        .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
+        .select("sessionid", "rows")
+    )
+    counts = (
+        channels.join(found.select("sessionid"), "sessionid", "left_semi")
+        .groupBy("sessionid")
+        .agg(F.count_distinct("userid").alias("users"), F.count_distinct("channel").alias("channels"))
     )
+    return found.join(counts, "sessionid").select("sessionid", "rows", "users", "channels")
 
 
 def identity_components(channels: DataFrame) -> DataFrame:
