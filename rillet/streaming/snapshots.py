@@ -61,19 +61,24 @@ def snapshot_writer(
     that fold each batch's increments into a running result.
     """
 
+    # The newest commit, read from the log once per run and then kept up to date here.
+    last: dict[str, object] = {}
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        log = _committed(spark, folder)
-        previous = None
-        if log is not None:
-            newest = log.where(F.col("batch_id") <= batch_id).orderBy(F.col("batch_id").desc()).first()
-            if newest is not None and newest["batch_id"] == batch_id:
-                return
-            if newest is not None:
-                previous = spark.read.parquet(newest["path"])
+        if not last:
+            log = _committed(spark, folder)
+            newest = None
+            if log is not None:
+                newest = log.orderBy(F.col("batch_id").desc()).first()
+            last.update(batch_id=newest["batch_id"] if newest else -1, path=newest["path"] if newest else None)
+        if batch_id <= last["batch_id"]:
+            return
+        previous = spark.read.parquet(last["path"]) if last["path"] else None
         path = f"{folder.rstrip('/')}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         build(batch, previous, spark).write.mode("errorifexists").parquet(path)
         entry = spark.createDataFrame([(int(batch_id), path)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(_log_path(folder))
+        last.update(batch_id=batch_id, path=path)
 
     return write
