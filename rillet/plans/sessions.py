@@ -84,6 +84,17 @@ def monthly_active_by_channel(joined: DataFrame) -> DataFrame:
     )
 
 
+def monthly_channel_share(joined: DataFrame) -> DataFrame:
+    """Per month and channel: joined rows and their share of the month's rows.
+
+    The month total is a window over the already aggregated (month, channel) rows, so
+    each window partition holds one row per channel.
+    """
+    counts = joined.groupBy(month_text("ts").alias("month"), "channel").agg(F.count(F.lit(1)).alias("sessions"))
+    total = F.sum("sessions").over(Window.partitionBy("month"))
+    return counts.withColumn("share", F.col("sessions") / total)
+
+
 def _user_days(joined: DataFrame) -> DataFrame:
     return (
         joined.where(F.col("ts").isNotNull() & F.col("userid").isNotNull())
@@ -401,6 +412,10 @@ def monthly_active_users_by_channel(spark: SparkSession, tables_dir: str) -> Dat
     return monthly_active_by_channel(_joined(spark, tables_dir))
 
 
+def channel_monthly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_channel_share(_joined(spark, tables_dir))
+
+
 def rolling_28d_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolling_active(_joined(spark, tables_dir))
 
@@ -507,6 +522,12 @@ SELECT strftime(ts, '%Y-%m') AS month, channel, COUNT(DISTINCT userid) AS mau
 FROM ({_JOINED_DUCKDB}) j GROUP BY 1, 2
 """
 
+CHANNEL_SHARE_PER_MONTH_DUCKDB = f"""
+SELECT month, channel, sessions, sessions / SUM(sessions) OVER (PARTITION BY month) AS share
+FROM (SELECT strftime(ts, '%Y-%m') AS month, channel, COUNT(*) AS sessions
+      FROM ({_JOINED_DUCKDB}) j GROUP BY 1, 2) c
+"""
+
 USERS_IN_TRAILING_28_DAYS_DUCKDB = f"""
 WITH ud AS (SELECT DISTINCT userid, CAST(ts AS DATE) AS day FROM ({_JOINED_DUCKDB}) j
             WHERE ts IS NOT NULL AND userid IS NOT NULL),

@@ -106,12 +106,12 @@ def have_want_pairs(df: DataFrame) -> DataFrame:
     ``ResponseId``, so copies of a response count once and each shape expands once.
     """
     shapes = (
-        df.select(
+        df.where(F.col(HAVE).isNotNull() & F.col(WANT).isNotNull())
+        .select(
             "ResponseId",
             distinct_tokens(split_answer(HAVE)).alias("have"),
             distinct_tokens(split_answer(WANT)).alias("want"),
         )
-        .where(F.col("have").isNotNull() & F.col("want").isNotNull())
         .groupBy("have", "want")
         .agg(F.count_distinct("ResponseId").alias("_respondents"))
     )

@@ -96,6 +96,27 @@ def save_validated(labelled: DataFrame, folder: str, mode: str = "errorifexists"
     }
 
 
+def daily_range(df: DataFrame) -> DataFrame:
+    """Per station and real calendar day: lowest TMIN, highest TMAX and their spread.
+
+    Only readings with a usable value count (not NULL, not NaN); a station-day appears
+    when it has both a TMIN and a TMAX reading.
+    """
+    mt, temp = F.col("measure_type"), F.col("temperature")
+    usable = df.where(
+        mt.isin("TMIN", "TMAX") & temp.isNotNull() & ~F.isnan(temp) & is_calendar_day("date")
+    )
+    return (
+        usable.groupBy("stationID", "date")
+        .agg(
+            F.min(F.when(mt == "TMIN", temp)).alias("min_tmin"),
+            F.max(F.when(mt == "TMAX", temp)).alias("max_tmax"),
+        )
+        .where(F.col("min_tmin").isNotNull() & F.col("max_tmax").isNotNull())
+        .withColumn("daily_range", (F.col("max_tmax") - F.col("min_tmin")).cast("float"))
+    )
+
+
 def read_readings_file(spark: SparkSession, path: str) -> DataFrame:
     """Headerless readings file read with the four declared leading fields."""
     return read_headerless_csv(spark, path, READINGS_SCHEMA)
@@ -156,6 +177,10 @@ def station_temperature_quantiles_approx(spark: SparkSession, tables_dir: str) -
     return tmin_quantiles(_weather(spark, tables_dir))
 
 
+def station_daily_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_range(_weather(spark, tables_dir))
+
+
 def tmin_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Exact count and approximate median and 90th percentile of TMIN per station.
 
@@ -231,6 +256,19 @@ SELECT stationID, date, measure_type, temperature,
 FROM weather
 """
 
+DAILY_TEMPERATURE_RANGE_DUCKDB = """
+SELECT stationID, date,
+       MIN(temperature) FILTER (WHERE measure_type = 'TMIN') AS min_tmin,
+       MAX(temperature) FILTER (WHERE measure_type = 'TMAX') AS max_tmax,
+       CAST(MAX(temperature) FILTER (WHERE measure_type = 'TMAX')
+            - MIN(temperature) FILTER (WHERE measure_type = 'TMIN') AS FLOAT) AS daily_range
+FROM weather
+WHERE measure_type IN ('TMIN', 'TMAX') AND temperature IS NOT NULL AND NOT isnan(temperature)
+  AND date BETWEEN 10000101 AND 99991231 AND try_strptime(CAST(date AS VARCHAR), '%Y%m%d') IS NOT NULL
+GROUP BY ALL
+HAVING min_tmin IS NOT NULL AND max_tmax IS NOT NULL
+"""
+
 FIRST_FOUR_READING_FIELDS_DUCKDB = """
 SELECT stationID, date, measure_type, temperature FROM weather
 """

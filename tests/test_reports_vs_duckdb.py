@@ -16,6 +16,7 @@ CASES = [
     (weather.station_measure_counts, weather.MEASURE_COUNTS_DUCKDB),
     (weather.weather_readings_dedup, weather.DISTINCT_READINGS_DUCKDB),
     (weather.weather_reading_validation, weather.READINGS_WITH_REJECT_REASON_DUCKDB),
+    (weather.station_daily_range, weather.DAILY_TEMPERATURE_RANGE_DUCKDB),
     (orders.customer_spend_stats, orders.SPEND_STATS_PER_CUSTOMER_DUCKDB),
     (orders.customer_spend_stats_sql, orders.SPEND_STATS_PER_CUSTOMER_DUCKDB),
     (orders.top_customers_by_spend, orders.TEN_LARGEST_SPENDERS_DUCKDB),
@@ -52,6 +53,7 @@ CASES = [
     (sessions.weekly_active_users, sessions.USERS_PER_WEEK_DUCKDB),
     (sessions.monthly_active_users_by_channel, sessions.USERS_PER_MONTH_AND_CHANNEL_DUCKDB),
     (sessions.rolling_28d_active_users, sessions.USERS_IN_TRAILING_28_DAYS_DUCKDB),
+    (sessions.channel_monthly_share, sessions.CHANNEL_SHARE_PER_MONTH_DUCKDB),
     (sessions.monthly_new_users, sessions.NEW_USERS_PER_MONTH_DUCKDB),
     (sessions.monthly_retention_cohorts, sessions.RETENTION_BY_COHORT_DUCKDB),
     (sessions.user_first_touch_channel, sessions.FIRST_TOUCH_DUCKDB),
