@@ -12,6 +12,8 @@ many batches as ``files_per_batch`` allows, then stops.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.dates import month_text
 from rillet.functions.text import quote_fields, split_answer
+from rillet.streaming.lookup import bucketed_lookup
 from rillet.streaming.snapshots import read_current, snapshot_writer
 
 STATION_MIN_SCHEMA = T.StructType(
@@ -120,9 +123,18 @@ def current_customer_spend_stats(spark: SparkSession, result_folder: str) -> Dat
 # ---- sessions ------------------------------------------------------------------------
 
 
-def _joined_starts(spark: SparkSession, starts_folder: str, channels: DataFrame, files_per_batch: int) -> DataFrame:
+def _joined_starts(
+    spark: SparkSession, starts_folder: str, channels: DataFrame, checkpoint: str, files_per_batch: int
+) -> DataFrame:
+    """New start rows joined to a bucketed snapshot of the channel table.
+
+    The snapshot is written next to the checkpoint when the job starts, so each batch
+    shuffles only its own start rows.
+    """
     starts = _stream(spark, starts_folder, spark.read.parquet(starts_folder).schema, files_per_batch)
-    return starts.join(channels, "sessionid")
+    lookup_folder = f"{checkpoint.rstrip('/')}-lookup-{uuid.uuid4().hex[:8]}"
+    lookup = bucketed_lookup(spark, channels.select("sessionid", "userid", "channel"), "sessionid", lookup_folder)
+    return starts.join(lookup, "sessionid")
 
 
 def channel_session_counts_job(
@@ -134,7 +146,7 @@ def channel_session_counts_job(
     files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Keep joined session rows per channel current as session start files arrive."""
-    joined = _joined_starts(spark, starts_folder, channels, files_per_batch)
+    joined = _joined_starts(spark, starts_folder, channels, checkpoint, files_per_batch)
     counts = joined.groupBy("channel").agg(F.count(F.lit(1)).alias("count"))
     return run(counts, checkpoint, snapshot_writer(result_folder, _full_state))
 
@@ -168,7 +180,7 @@ def monthly_active_users_job(
     pair is emitted only the first time it is seen; each batch adds the new pairs per
     month to the previous result, a table with one row per month.
     """
-    joined = _joined_starts(spark, starts_folder, channels, files_per_batch)
+    joined = _joined_starts(spark, starts_folder, channels, checkpoint, files_per_batch)
     first_seen = joined.select(month_text("ts").alias("month"), "userid").dropDuplicates(["month", "userid"])
     return run(first_seen, checkpoint, snapshot_writer(result_folder, _add_new_users), output_mode="append")
 
