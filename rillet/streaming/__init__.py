@@ -13,9 +13,12 @@ from rillet.streaming.jobs import (
     station_min_temperature_job,
     top_languages_used_job,
 )
+from rillet.streaming.lookup import bucketed_lookup, join_lookup
 from rillet.streaming.snapshots import latest_snapshot_path, read_current, snapshot_writer
 
 __all__ = [
+    "bucketed_lookup",
+    "join_lookup",
     "channel_session_counts_job",
     "current_channel_session_counts",
     "current_customer_spend_stats",

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.dates import month_text
 from rillet.functions.text import quote_fields, split_answer
-from rillet.streaming.lookup import bucketed_lookup
+from rillet.streaming.lookup import bucketed_lookup, join_lookup
 from rillet.streaming.snapshots import read_current, snapshot_writer
 
 STATION_MIN_SCHEMA = T.StructType(
@@ -128,13 +128,15 @@ def _joined_starts(
 ) -> DataFrame:
     """New start rows joined to a bucketed snapshot of the channel table.
 
-    The snapshot is written next to the checkpoint when the job starts, so each batch
-    shuffles only its own start rows.
+    The snapshot is written next to the checkpoint when the job starts; see ``lookup``
+    for how each batch joins it without shuffling it again.
     """
     starts = _stream(spark, starts_folder, spark.read.parquet(starts_folder).schema, files_per_batch)
     lookup_folder = f"{checkpoint.rstrip('/')}-lookup-{uuid.uuid4().hex[:8]}"
-    lookup = bucketed_lookup(spark, channels.select("sessionid", "userid", "channel"), "sessionid", lookup_folder)
-    return starts.join(lookup, "sessionid")
+    lookup, size = bucketed_lookup(
+        spark, channels.select("sessionid", "userid", "channel"), "sessionid", lookup_folder
+    )
+    return join_lookup(spark, starts, lookup, size, "sessionid")
 
 
 def channel_session_counts_job(

@@ -63,3 +63,25 @@ def test_reports_are_ordered(spark, tables_dir):
     assert channels == sorted(channels, key=lambda c: (c is not None, c))
     top = orders.top_customers_by_spend(spark, tables_dir).collect()
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
+
+
+def test_lookup_join_broadcasts_small_and_hashes_large(spark, tables_dir):
+    import tempfile
+
+    from rillet.streaming.lookup import bucketed_lookup, join_lookup
+
+    channels = spark.read.parquet(f"{tables_dir}/user_session_channel.parquet")
+    starts = spark.read.parquet(f"{tables_dir}/session_timestamp.parquet")
+    folder = tempfile.mkdtemp(prefix="run-lookup-", dir="/tmp") + "/lookup"
+    lookup, size = bucketed_lookup(spark, channels, "sessionid", folder, buckets=8)
+    assert size > 0
+    small = _plan(join_lookup(spark, starts, lookup, size, "sessionid"))
+    assert "BroadcastHashJoin" in small
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = _plan(join_lookup(spark, starts, lookup, size, "sessionid"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in large and "Bucketed: true" in large
+    scan_side = large.split("ShuffledHashJoin")[1]
+    assert scan_side.count("Exchange") == 1
