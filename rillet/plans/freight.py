@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import QUOTE_FIELDS, dollar_amount, matches_quote, quote_fields
 from rillet.scratch import new_run_folder
-from rillet.sources.files import read_table, read_text_lines
+from rillet.sources.files import read_headerless_csv, read_table, read_text_lines
 from rillet.sources.sinks import write_csv, write_json_lines, write_parquet
 
 
@@ -111,6 +111,11 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "transfer_cost")
 
 
+def quote_fields_of_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five quote fields of every line of the quote table."""
+    return parse_quotes(_lines(spark, tables_dir))
+
+
 def transfer_cost_unmatched_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count unmatched lines, save them to a quarantine folder, return what was saved."""
     report = unmatched_lines(_lines(spark, tables_dir))
@@ -136,6 +141,28 @@ def lane_cheapest_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cheapest_vendor_per_lane(priced_quotes(_lines(spark, tables_dir)))
 
 
+def parsed_quotes_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse every line, write headerless CSV twice into one new folder, read it back.
+
+    The second write replaces the first, so the folder holds each line once.
+    """
+    parsed = parse_quotes(_lines(spark, tables_dir))
+    folder = new_run_folder(spark, "quotes-csv")
+    write_csv(parsed, folder)
+    write_csv(parsed, folder, mode="overwrite")
+    schema = ", ".join(f"{c} string" for c in QUOTE_FIELDS)
+    return read_headerless_csv(spark, folder, schema)
+
+
+def parsed_quotes_json_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse every line, write JSON Lines twice into one new folder, read it back."""
+    parsed = parse_quotes(_lines(spark, tables_dir))
+    folder = new_run_folder(spark, "quotes-json")
+    write_json_lines(parsed, folder)
+    write_json_lines(parsed, folder, mode="overwrite")
+    return spark.read.schema(", ".join(f"{c} string" for c in QUOTE_FIELDS)).json(folder)
+
+
 # ---- DuckDB statements that state the same results, used by the tests ------------
 
 _QUOTE_RE = r"On (\S+) the cost per ton from (\d+) to (\d+) is (\S+) at (.*)"

@@ -109,6 +109,16 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "customer_orders")
 
 
+def customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total spend per customer over the purchase-lines table, as a named aggregate."""
+    return total_spend(_lines(spark, tables_dir))
+
+
+def customer_total_spend_renamed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total spend per customer, built by ``sum`` and a rename of its default column."""
+    return total_spend_renamed(_lines(spark, tables_dir))
+
+
 def customer_spend_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spend_stats(_lines(spark, tables_dir))
 

@@ -350,6 +350,11 @@ def monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_active(_joined(spark, tables_dir))
 
 
+def oldest_months_active_users(spark: SparkSession, tables_dir: str, months: int = 12) -> DataFrame:
+    """Monthly active users of the ``months`` oldest months (NULL month first)."""
+    return monthly_active(_joined(spark, tables_dir)).limit(months)
+
+
 def monthly_active_users_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_active_by_sql(spark, *_tables(spark, tables_dir))
 
@@ -465,6 +470,11 @@ USERS_PER_CHANNEL_DUCKDB = f"""
 SELECT channel, COUNT(DISTINCT userid) AS unique_users FROM ({_JOINED_DUCKDB}) j GROUP BY channel
 """
 
+OLDEST_12_MONTHS_DUCKDB = f"""
+SELECT strftime(ts, '%Y-%m') AS month, COUNT(DISTINCT userid) AS mau
+FROM ({_JOINED_DUCKDB}) j GROUP BY 1 ORDER BY 1 ASC NULLS FIRST LIMIT 12
+"""
+
 INNER_SESSION_ROWS_DUCKDB = _JOINED_DUCKDB
 
 LEFT_SESSION_ROWS_DUCKDB = """

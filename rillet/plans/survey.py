@@ -34,6 +34,11 @@ def language_arrays(df: DataFrame) -> DataFrame:
     )
 
 
+def mentions(arrays: DataFrame, column: str) -> DataFrame:
+    """One row per token of ``column`` with its ``ResponseId``; NULL tokens dropped."""
+    return arrays.select("ResponseId", F.explode(column).alias(column)).where(F.col(column).isNotNull())
+
+
 def mention_counts(arrays: DataFrame, column: str) -> DataFrame:
     """Mentions per token of the array column ``column``, in a column of the same name."""
     return arrays.select(F.explode(column).alias(column)).groupBy(column).count()
@@ -153,6 +158,16 @@ def top_languages_wanted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ranking_report(spark, tables_dir, "language_want", "top-languages-wanted")
 
 
+def language_arrays_of_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both language answers of every response as token arrays."""
+    return language_arrays(_survey(spark, tables_dir))
+
+
+def used_language_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every used-language mention as its own row, with the response it came from."""
+    return mentions(language_arrays(_survey(spark, tables_dir)), "language_have")
+
+
 def language_have_want_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return have_and_want_mentions(language_arrays(_survey(spark, tables_dir)))
 
@@ -251,6 +266,10 @@ ONE_ROW_PER_RESPONSE_DUCKDB = """
 SELECT DISTINCT * FROM survey_responses
 """
 
+USED_LANGUAGE_MENTIONS_DUCKDB = f"""
+SELECT ResponseId, unnest(have) AS language_have FROM ({_TOKENS_DUCKDB}) s
+"""
+
 LANGUAGE_ARRAYS_DUCKDB = """
 SELECT ResponseId,
        string_split(trim(LanguageHaveWorkedWith, ' '), ';') AS language_have,

@@ -145,6 +145,11 @@ def _weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "weather")
 
 
+def station_lowest_tmin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest TMIN per station over the readings table, in DataFrame form."""
+    return lowest_per_station(_weather(spark, tables_dir))
+
+
 def station_min_temperature_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lowest_tmin_sql(spark, _weather(spark, tables_dir))
 
@@ -153,6 +158,11 @@ def station_temperature_readings(spark: SparkSession, tables_dir: str) -> DataFr
     return readings_of(_weather(spark, tables_dir), "TMIN")
 
 
+def tmin_readings_by_sql_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every TMIN reading, with the filter written as SQL text instead of a column."""
+    return _weather(spark, tables_dir).where("measure_type = 'TMIN'").select("stationID", "temperature")
+
+
 def station_max_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     return highest_per_station(_weather(spark, tables_dir), "TMAX", "max_temp")
 

@@ -29,6 +29,9 @@ PURCHASE_LINES_SCHEMA = T.StructType(
 
 QUOTE_LINES_SCHEMA = T.StructType([T.StructField("text", T.StringType(), True)])
 
+# Text that reads as NULL besides an unquoted empty field; lets '' stay an empty string.
+NULL_MARKER = "\\N"
+
 
 def read_headerless_csv(
     spark: SparkSession, path: str, schema: T.StructType, **options: str
@@ -39,11 +42,14 @@ def read_headerless_csv(
     becomes NULL and the row is kept (PERMISSIVE mode); fields beyond the declared ones
     are ignored, so a schema naming only the first n fields reads a wider file. Leading
     and trailing blanks are kept, because keys such as ``' 42'`` are distinct values.
+    An unquoted empty field is NULL and a quoted one (``""``) is the empty string, as
+    Spark's CSV writer spells them.
     """
     reader = (
         spark.read.schema(schema)
         .option("header", "false")
         .option("mode", "PERMISSIVE")
+        .option("nullValue", NULL_MARKER)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
     )
@@ -57,12 +63,14 @@ def read_csv_with_header(
 ) -> DataFrame:
     """Read CSV taking column names from the first line; every column stays text.
 
-    ``columns`` keeps only the named columns, which Spark pushes into the scan.
+    ``columns`` keeps only the named columns, which Spark pushes into the scan. Empty
+    fields are read as ``read_headerless_csv`` reads them.
     """
     reader = (
         spark.read.option("header", "true")
         .option("inferSchema", "false")
         .option("mode", "PERMISSIVE")
+        .option("nullValue", NULL_MARKER)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
     )
