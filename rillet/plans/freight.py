@@ -9,6 +9,7 @@ scan inside one code-generated stage and never shuffles.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,9 @@ from rillet.sources.sinks import write_csv, write_json_lines, write_parquet
 
 
 
+PARSED_SCHEMA = ", ".join(f"{name} string" for name in QUOTE_FIELDS)
+
+
 def parse_quotes(lines: DataFrame, text: str = "text") -> DataFrame:
     """Five quote fields per line; '' in each for a line that does not match."""
     return lines.select(*quote_fields(text))
@@ -98,10 +102,18 @@ def read_quote_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_and_save(
     spark: SparkSession, text_path: str, csv_folder: str, json_folder: str, mode: str = "errorifexists"
 ) -> DataFrame:
-    """Read quote text files, parse every line, save CSV and JSON; return the parsed rows."""
-    parsed = parse_quotes(read_quote_lines(spark, text_path))
-    save_parsed(parsed, csv_folder, json_folder, mode)
-    return parsed
+    """Read quote text files, parse every line, save CSV and JSON; return the saved rows.
+
+    The parsed rows are kept (memory, then disk) for the two writes so the lines are
+    read and matched once, and released afterwards. A lost copy is recomputed from the
+    text. The rows returned are the JSON copy read back, which keeps '' and NULL apart.
+    """
+    parsed = parse_quotes(read_quote_lines(spark, text_path)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        save_parsed(parsed, csv_folder, json_folder, mode)
+    finally:
+        parsed.unpersist()
+    return spark.read.schema(PARSED_SCHEMA).json(json_folder)
 
 
 # ---- reports over a folder of tables --------------------------------------------
@@ -150,8 +162,7 @@ def parsed_quotes_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFr
     folder = new_run_folder(spark, "quotes-csv")
     write_csv(parsed, folder)
     write_csv(parsed, folder, mode="overwrite")
-    schema = ", ".join(f"{c} string" for c in QUOTE_FIELDS)
-    return read_headerless_csv(spark, folder, schema)
+    return read_headerless_csv(spark, folder, PARSED_SCHEMA)
 
 
 def parsed_quotes_json_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +171,7 @@ def parsed_quotes_json_round_trip(spark: SparkSession, tables_dir: str) -> DataF
     folder = new_run_folder(spark, "quotes-json")
     write_json_lines(parsed, folder)
     write_json_lines(parsed, folder, mode="overwrite")
-    return spark.read.schema(", ".join(f"{c} string" for c in QUOTE_FIELDS)).json(folder)
+    return spark.read.schema(PARSED_SCHEMA).json(folder)
 
 
 # ---- DuckDB statements that state the same results, used by the tests ------------
