@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rillet.functions.dates import month_text
 from rillet.functions.text import quote_fields, split_answer
 from rillet.streaming.lookup import bucketed_lookup, join_lookup
-from rillet.streaming.snapshots import read_current, snapshot_writer
+from rillet.streaming.snapshots import keyed_delta_writer, read_current, read_current_keyed, snapshot_writer
 
 STATION_MIN_SCHEMA = T.StructType(
     [T.StructField("stationID", T.StringType()), T.StructField("min_temp", T.FloatType())]
@@ -83,29 +83,46 @@ def _full_state(batch: DataFrame, previous, spark) -> DataFrame:
 
 
 def station_min_temperature_job(
-    spark: SparkSession, readings_folder: str, result_folder: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession,
+    readings_folder: str,
+    result_folder: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    compact_every: int = 8,
 ) -> StreamingQuery:
-    """Keep the lowest TMIN per station current as reading files arrive."""
+    """Keep the lowest TMIN per station current as reading files arrive.
+
+    Each batch emits only the stations whose minimum changed (update mode).
+    """
     readings = _stream(spark, readings_folder, spark.read.parquet(readings_folder).schema, files_per_batch)
     lowest = (
         readings.where(F.col("measure_type") == "TMIN")
         .groupBy("stationID")
         .agg(F.min("temperature").alias("min_temp"))
     )
-    return run(lowest, checkpoint, snapshot_writer(result_folder, _full_state))
+    sink = keyed_delta_writer(result_folder, STATION_MIN_SCHEMA, ["stationID"], compact_every)
+    return run(lowest, checkpoint, sink, output_mode="update")
 
 
 def current_station_min_temperature(spark: SparkSession, result_folder: str) -> DataFrame:
-    return read_current(spark, result_folder, STATION_MIN_SCHEMA)
+    return read_current_keyed(spark, result_folder, STATION_MIN_SCHEMA, ["stationID"])
 
 
 # ---- spend per customer --------------------------------------------------------------
 
 
 def customer_spend_stats_job(
-    spark: SparkSession, lines_folder: str, result_folder: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession,
+    lines_folder: str,
+    result_folder: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    compact_every: int = 8,
 ) -> StreamingQuery:
-    """Keep per-customer total, largest and mean spend current as purchase files arrive."""
+    """Keep per-customer total, largest and mean spend current as purchase files arrive.
+
+    Each batch emits only the customers it touched (update mode).
+    """
     lines = _stream(spark, lines_folder, spark.read.parquet(lines_folder).schema, files_per_batch)
     amount = F.col("amount_spent")
     stats = lines.groupBy("cust_id").agg(
@@ -113,11 +130,12 @@ def customer_spend_stats_job(
         F.max(amount).alias("max_spent"),
         F.avg(amount.cast("double")).alias("avg_spent"),
     )
-    return run(stats, checkpoint, snapshot_writer(result_folder, _full_state))
+    sink = keyed_delta_writer(result_folder, SPEND_STATS_SCHEMA, ["cust_id"], compact_every)
+    return run(stats, checkpoint, sink, output_mode="update")
 
 
 def current_customer_spend_stats(spark: SparkSession, result_folder: str) -> DataFrame:
-    return read_current(spark, result_folder, SPEND_STATS_SCHEMA)
+    return read_current_keyed(spark, result_folder, SPEND_STATS_SCHEMA, ["cust_id"])
 
 
 # ---- sessions ------------------------------------------------------------------------
