@@ -146,7 +146,8 @@ def _ranking_report(spark: SparkSession, tables_dir: str, column: str, purpose:
     arrays = language_arrays(_survey(spark, tables_dir).select(*ANSWER_COLUMNS))
     # The ranking is saved once and both the CSV and the returned rows come from it.
     ranking = top_mentions(arrays, column).checkpoint()
-    save_ranking(ranking, new_run_folder(spark, purpose))
+    # The folder is new to this run, so replacing it can only replace this run's output.
+    save_ranking(ranking, new_run_folder(spark, purpose), mode="overwrite")
     return ranking.orderBy(*ranking_order(column))
 
 
