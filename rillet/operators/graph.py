@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.scratch import checkpoint_root
+
 
 def connected_components(
     edges: DataFrame,
@@ -26,6 +28,7 @@ def connected_components(
     ``edges`` holds node ids in ``src`` and ``dst`` (either direction); ``nodes`` holds
     the distinct node ids in ``node``. A node without edges is its own component.
     """
+    checkpoint_root(edges.sparkSession)
     a, b = F.col("a"), F.col("b")
     one_way = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         a.isNotNull() & b.isNotNull() & (a != b)

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillet.scratch import checkpoint_root
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -57,6 +59,7 @@ def dense_rank(
     Equal values share a rank and the next distinct value gets the next integer.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.col(value).desc() if descending else F.col(value).asc()
     distinct_values = df.select(value).where(F.col(value).isNotNull()).distinct()

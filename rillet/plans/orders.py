@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.ranking import dense_rank, numbered_top_k
+from rillet.scratch import checkpoint_root
 from rillet.sources.files import PURCHASE_LINES_SCHEMA, read_headerless_csv, read_table
 
 
@@ -67,6 +68,7 @@ def top_spenders(df: DataFrame, k: int = 10) -> DataFrame:
 def spend_ranks(df: DataFrame) -> DataFrame:
     """Every customer's total with its dense rank, largest first; NULL total, NULL rank."""
     # The totals are read twice (ranking and lookup), so they are saved once.
+    checkpoint_root(df.sparkSession)
     totals = total_spend(df).checkpoint()
     return dense_rank(totals, "total_spent", "spend_rank", descending=True).select(
         "cust_id", "total_spent", "spend_rank"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rillet.functions.text import distinct_tokens, split_answer
 from rillet.operators.itemsets import cross_pairs, frequent_itemsets, pair_counts
 from rillet.operators.ranking import top_k, top_k_per_group
-from rillet.scratch import new_run_folder
+from rillet.scratch import checkpoint_root, new_run_folder
 from rillet.sources.files import read_csv_with_header, read_table
 from rillet.sources.sinks import write_csv
 
@@ -145,6 +145,7 @@ def _survey(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _ranking_report(spark: SparkSession, tables_dir: str, column: str, purpose: str) -> DataFrame:
     arrays = language_arrays(_survey(spark, tables_dir).select(*ANSWER_COLUMNS))
     # The ranking is saved once and both the CSV and the returned rows come from it.
+    checkpoint_root(spark)
     ranking = top_mentions(arrays, column).checkpoint()
     # The folder is new to this run, so replacing it can only replace this run's output.
     save_ranking(ranking, new_run_folder(spark, purpose), mode="overwrite")
