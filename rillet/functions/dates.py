@@ -70,3 +70,27 @@ def is_calendar_day(date_int: str | Column) -> Column:
         .otherwise(F.lit(0))
     )
     return (d >= F.lit(10000101)) & (d <= F.lit(99991231)) & (day >= 1) & (day <= month_length)
+
+
+def quote_week_start(week: str | Column) -> Column:
+    """Monday of a quote week written ``yyyy-MM-dd`` or ``WNN-yyyy`` (ISO week NN of yyyy).
+
+    A date gives the Monday on or before it; ``WNN-yyyy`` gives the Monday of that ISO
+    week (week 1 holds January 4), or NULL when that year has no such week. Spellings
+    without a year, such as ``week10``, and anything else give NULL.
+    """
+    w = _col(week)
+    as_date = F.try_to_date(w, "yyyy-MM-dd")
+    iso_form = r"^W(\d{2})-([1-9]\d{3})$"
+    iso = F.regexp_extract(w, iso_form, 0) != ""
+    num = F.regexp_extract(w, iso_form, 1).cast("int")
+    year = F.regexp_extract(w, iso_form, 2).cast("int")
+    jan4 = F.make_date(F.when(iso, year), F.lit(1), F.lit(4))
+    iso_monday = F.date_sub(jan4, F.pmod(F.dayofweek(jan4) + 5, F.lit(7)))
+    from_iso = F.date_add(iso_monday, (num - 1) * 7)
+    from_date = F.date_sub(as_date, F.pmod(F.dayofweek(as_date) + 5, F.lit(7)))
+    return (
+        F.when(w.rlike(r"^\d{4}-\d{2}-\d{2}$") & as_date.isNotNull(), from_date)
+        .when(iso & (num >= 1) & (num <= 53) & (F.weekofyear(from_iso) == num), from_iso)
+        .otherwise(F.lit(None).cast("date"))
+    )

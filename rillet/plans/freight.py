@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.functions.dates import quote_week_start
 from rillet.functions.text import QUOTE_FIELDS, dollar_amount, matches_quote, quote_fields
 from rillet.scratch import new_run_folder
 from rillet.sources.files import read_headerless_csv, read_table, read_text_lines
@@ -88,6 +89,21 @@ def cheapest_vendor_per_lane(quotes: DataFrame) -> DataFrame:
     )
 
 
+def weekly_lane_costs(quotes: DataFrame) -> DataFrame:
+    """Quote count and dollar cost range per lane and quote week (Monday date).
+
+    Weeks written without a year cannot be placed and form a NULL week of their own.
+    """
+    return quotes.groupBy(
+        "departure_zipcode", "arrival_zipcode", quote_week_start("week").alias("week_start")
+    ).agg(
+        F.count(F.lit(1)).alias("quotes"),
+        F.count(F.col("cost_usd")).alias("priced"),
+        F.min(F.col("cost_usd")).alias("min_cost"),
+        F.max(F.col("cost_usd")).alias("max_cost"),
+    )
+
+
 def save_parsed(parsed: DataFrame, csv_folder: str, json_folder: str, mode: str = "errorifexists") -> None:
     """Write parsed quotes as headerless CSV and as JSON Lines."""
     write_csv(parsed, csv_folder, mode)
@@ -149,6 +165,10 @@ def vendor_quote_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vendor_counts(lines.where(matches_quote("text")).select(*quote_fields("text")))
 
 
+def lane_weekly_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekly_lane_costs(priced_quotes(_lines(spark, tables_dir)))
+
+
 def lane_cheapest_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cheapest_vendor_per_lane(priced_quotes(_lines(spark, tables_dir)))
 
@@ -218,3 +238,18 @@ SELECT departure_zipcode, arrival_zipcode,
        arg_min(week, (cost_usd, vendor, week)) AS week
 FROM ({_PRICED_DUCKDB}) p WHERE cost_usd IS NOT NULL GROUP BY ALL
 """
+
+WEEKLY_LANE_COSTS_DUCKDB = f"""
+SELECT departure_zipcode, arrival_zipcode,
+       CASE WHEN regexp_full_match(week, '\\d{{4}}-\\d{{2}}-\\d{{2}}') AND try_strptime(week, '%Y-%m-%d') IS NOT NULL
+                 THEN CAST(date_trunc('week', CAST(try_strptime(week, '%Y-%m-%d') AS DATE)) AS DATE)
+            WHEN regexp_full_match(week, 'W\\d{{2}}-[1-9]\\d{{3}}')
+                 AND CAST(substr(week, 2, 2) AS INTEGER) BETWEEN 1 AND 53
+                 AND weekofyear(date_trunc('week', make_date(CAST(substr(week, 5, 4) AS INTEGER), 1, 4))
+                     + INTERVAL (7 * (CAST(substr(week, 2, 2) AS INTEGER) - 1)) DAY) = CAST(substr(week, 2, 2) AS INTEGER)
+                 THEN CAST(date_trunc('week', make_date(CAST(substr(week, 5, 4) AS INTEGER), 1, 4))
+                           + INTERVAL (7 * (CAST(substr(week, 2, 2) AS INTEGER) - 1)) DAY AS DATE)
+       END AS week_start,
+       COUNT(*) AS quotes, COUNT(cost_usd) AS priced, MIN(cost_usd) AS min_cost, MAX(cost_usd) AS max_cost
+FROM ({_PRICED_DUCKDB}) p GROUP BY ALL
+"""

@@ -130,6 +130,29 @@ def language_sets(df: DataFrame, min_support: float = 0.05) -> DataFrame:
     return frequent_itemsets(items, "items", min_support)
 
 
+def yearly_pay(cell: str = "ConvertedCompYearly"):
+    """Yearly pay as a whole number where the answer is digits (cell ends trimmed), else NULL."""
+    text = F.trim(F.col(cell))
+    return F.when(text.rlike(r"^\d{1,18}$"), text.cast("long"))
+
+
+def median_pay_per_language(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per used language: respondents stating a yearly pay and their approximate median pay.
+
+    Each response counts once (copies share a ``ResponseId``), each language once per
+    response; empty tokens are not languages here.
+    """
+    answers = one_row_per_response(df.select("ResponseId", HAVE, "ConvertedCompYearly"))
+    paid = answers.select(
+        F.explode(distinct_tokens(split_answer(HAVE), drop_empty=True)).alias("language"),
+        yearly_pay().alias("pay"),
+    ).where(F.col("pay").isNotNull())
+    return paid.groupBy("language").agg(
+        F.count(F.lit(1)).alias("respondents"),
+        F.percentile_approx("pay", 0.5, accuracy).alias("median_pay"),
+    )
+
+
 def read_survey_file(spark: SparkSession, path: str) -> DataFrame:
     """Survey CSV with a header line; keeps the id and the two language answers."""
     return read_csv_with_header(spark, path, ANSWER_COLUMNS)
@@ -198,6 +221,10 @@ def language_frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFram
     return language_sets(_survey(spark, tables_dir))
 
 
+def language_median_compensation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return median_pay_per_language(_survey(spark, tables_dir))
+
+
 def survey_responses_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_row_per_response(_survey(spark, tables_dir))
 

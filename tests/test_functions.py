@@ -76,3 +76,22 @@ def test_month_of_zoned_time_follows_session_zone(spark):
         assert ntz.select(month_text(F.col("ts"))).first()[0] == "2020-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_quote_week_start_spellings(spark):
+    from rillet.functions.dates import quote_week_start
+
+    weeks = ["2021-01-04", "2021-01-06", "W01-2022", "W53-2020", "W53-2021", "week10", "W00-2022", "2021-02-30", None]
+    df = spark.createDataFrame([(w,) for w in weeks], "w string")
+    got = [r[0] for r in df.select(quote_week_start("w")).collect()]
+    assert got == [
+        dt.date(2021, 1, 4),
+        dt.date(2021, 1, 4),
+        dt.date(2022, 1, 3),
+        dt.date(2020, 12, 28),
+        None,
+        None,
+        None,
+        None,
+        None,
+    ]

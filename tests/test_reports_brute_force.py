@@ -135,3 +135,22 @@ def test_identity_components_brute_force(spark, folder):
     want = {u: min(g) for g in groups.values() for u in g}
     got = {r["userid"]: r["component_id"] for r in sessions.user_identity_components(spark, folder).collect()}
     assert got == want
+
+
+def test_median_pay_per_language_rank_error(spark, folder):
+    con = duck(folder)
+    rows = con.execute(
+        "SELECT ResponseId, any_value(LanguageHaveWorkedWith), any_value(ConvertedCompYearly) "
+        "FROM survey_responses GROUP BY ResponseId"
+    ).fetchall()
+    pays = defaultdict(list)
+    for _, have, pay in rows:
+        if have is None or pay is None or not pay.strip(" ").isdigit() or not pay.strip(" ").isascii():
+            continue
+        for token in {t for t in have.strip(" ").split(";") if t != ""}:
+            pays[token].append(int(pay.strip(" ")))
+    got = survey.language_median_compensation(spark, folder).collect()
+    assert {r["language"] for r in got} == set(pays)
+    for r in got:
+        assert r["respondents"] == len(pays[r["language"]])
+        assert _rank_ok(pays[r["language"]], 0.5, r["median_pay"])

@@ -28,6 +28,7 @@ CASES = [
     (freight.lane_cost_summary, freight.LANE_COST_RANGE_DUCKDB),
     (freight.vendor_quote_counts, freight.QUOTES_PER_VENDOR_DUCKDB),
     (freight.lane_cheapest_vendor, freight.CHEAPEST_VENDOR_PER_LANE_DUCKDB),
+    (freight.lane_weekly_costs, freight.WEEKLY_LANE_COSTS_DUCKDB),
     (survey.top_languages_used, survey.TOP_50_USED_DUCKDB),
     (survey.top_languages_wanted, survey.TOP_50_WANTED_DUCKDB),
     (survey.language_have_want_counts, survey.USED_AND_WANTED_MENTIONS_DUCKDB),
