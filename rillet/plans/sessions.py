@@ -38,7 +38,7 @@ def session_rows(channels: DataFrame, starts: DataFrame, how: str = "inner") ->
 
 
 def sessions_per_channel(channels: DataFrame, starts: DataFrame) -> DataFrame:
-    """Joined rows per channel, largest first.
+    """Joined rows per channel, largest first (equal counts by channel).
 
     Start rows are first reduced to one count per session, so the shuffle of the
     larger side carries one row per session instead of one per start row.
@@ -48,7 +48,7 @@ def sessions_per_channel(channels: DataFrame, starts: DataFrame) -> DataFrame:
         channels.join(starts_per_session, "sessionid")
         .groupBy("channel")
         .agg(F.sum("_starts").cast("long").alias("count"))
-        .orderBy(F.col("count").desc())
+        .orderBy(F.col("count").desc(), F.col("channel").asc_nulls_first())
     )
 
 

@@ -85,3 +85,31 @@ def test_lookup_join_broadcasts_small_and_hashes_large(spark, tables_dir):
     assert "ShuffledHashJoin" in large and "Bucketed: true" in large
     scan_side = large.split("ShuffledHashJoin")[1]
     assert scan_side.count("Exchange") == 1
+
+
+# Reports whose plans gather rows into one partition, and why that is bounded.
+BOUNDED_SINGLE_PARTITION = {
+    "top_customers_by_spend": "numbers the ten best rows only",
+    "customer_spend_rank": "sums one row per range slice for the rank offsets",
+}
+
+
+def test_no_report_gathers_a_whole_table_into_one_task(spark, tables_dir):
+    import inspect
+
+    modules = [weather, orders, freight, survey, sessions]
+    checked = 0
+    for module in modules:
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = inspect.signature(fn).parameters
+            required = [p for p, v in params.items() if v.default is inspect.Parameter.empty]
+            if name.startswith("_") or fn.__module__ != module.__name__ or required != ["spark", "tables_dir"]:
+                continue
+            if name in ("oldest_months_active_users",):
+                continue  # a limit over an ordered report, by definition
+            plan = _plan(fn(spark, tables_dir))
+            if name in BOUNDED_SINGLE_PARTITION:
+                continue
+            assert "SinglePartition" not in plan, name
+            checked += 1
+    assert checked > 50
