@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.functions.dates import calendar_day, month_index, month_prefix, month_text, week_monday
+from rillet.functions.dates import calendar_day, month_index, month_text, week_monday
 from rillet.operators.graph import connected_components
 from rillet.scratch import new_run_folder
 from rillet.sources.files import read_table
