@@ -122,3 +122,11 @@ def test_staged_totals_equal_both_spellings(spark):
     a = {tuple(r) for r in orders.total_spend(df).collect()}
     b = {tuple(r) for r in orders.total_spend_renamed(df).collect()}
     assert a == b == {("1", 1.5), (None, 2.0), ("2", None)}
+
+
+def test_csv_keeps_empty_null_and_padding_apart(spark):
+    base = _folder()
+    df = spark.createDataFrame([("", 1), (None, 2), ("  padded ", 3), ('say "hi", ok', 4)], "t string, n long")
+    write_csv(df, f"{base}/out")
+    back = read_headerless_csv(spark, f"{base}/out", "t string, n long").collect()
+    assert sorted((r["n"], r["t"]) for r in back) == [(1, ""), (2, None), (3, "  padded "), (4, 'say "hi", ok')]
