@@ -117,6 +117,32 @@ def daily_range(df: DataFrame) -> DataFrame:
     )
 
 
+def reading_coverage(df: DataFrame) -> DataFrame:
+    """Per station and measure type: first and last reading day, days with a usable
+    reading, and the days without one in between.
+
+    Only real calendar days and usable values (not NULL, not NaN) count; station and
+    measure type are compared as stored.
+    """
+    temp = F.col("temperature")
+    day = F.try_to_date(F.col("date").cast("string"), F.lit("yyyyMMdd"))
+    usable = df.where(
+        F.col("measure_type").isNotNull() & temp.isNotNull() & ~F.isnan(temp) & is_calendar_day("date")
+    ).select("stationID", "measure_type", day.alias("day"))
+    return (
+        usable.groupBy("stationID", "measure_type")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count_distinct("day").alias("reading_days"),
+        )
+        .withColumn(
+            "missing_days",
+            (F.datediff("last_day", "first_day") + 1 - F.col("reading_days")).cast("long"),
+        )
+    )
+
+
 def read_readings_file(spark: SparkSession, path: str) -> DataFrame:
     """Headerless readings file read with the four declared leading fields."""
     return read_headerless_csv(spark, path, READINGS_SCHEMA)
@@ -187,6 +213,10 @@ def station_temperature_quantiles_approx(spark: SparkSession, tables_dir: str) -
     return tmin_quantiles(_weather(spark, tables_dir))
 
 
+def station_reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reading_coverage(_weather(spark, tables_dir))
+
+
 def station_daily_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_range(_weather(spark, tables_dir))
 
@@ -279,6 +309,18 @@ GROUP BY ALL
 HAVING min_tmin IS NOT NULL AND max_tmax IS NOT NULL
 """
 
+READING_COVERAGE_DUCKDB = """
+SELECT stationID, measure_type, MIN(d) AS first_day, MAX(d) AS last_day,
+       COUNT(DISTINCT d) AS reading_days,
+       CAST(date_diff('day', MIN(d), MAX(d)) + 1 - COUNT(DISTINCT d) AS BIGINT) AS missing_days
+FROM (SELECT stationID, measure_type, CAST(try_strptime(CAST(date AS VARCHAR), '%Y%m%d') AS DATE) AS d
+      FROM weather
+      WHERE measure_type IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)
+        AND date BETWEEN 10000101 AND 99991231) r
+WHERE d IS NOT NULL
+GROUP BY ALL
+"""
+
 FIRST_FOUR_READING_FIELDS_DUCKDB = """
 SELECT stationID, date, measure_type, temperature FROM weather
 """
