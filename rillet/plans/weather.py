@@ -125,7 +125,7 @@ def reading_coverage(df: DataFrame) -> DataFrame:
     measure type are compared as stored.
     """
     temp = F.col("temperature")
-    day = F.try_to_date(F.col("date").cast("string"), F.lit("yyyyMMdd"))
+    day = F.try_to_date(F.col("date").cast("string"), "yyyyMMdd")
     usable = df.where(
         F.col("measure_type").isNotNull() & temp.isNotNull() & ~F.isnan(temp) & is_calendar_day("date")
     ).select("stationID", "measure_type", day.alias("day"))
