@@ -100,8 +100,13 @@ def used_language_pairs(df: DataFrame) -> DataFrame:
 
 
 def one_row_per_response(df: DataFrame) -> DataFrame:
-    """One row per ``ResponseId``; its copies are identical, so any one is kept."""
-    return df.dropDuplicates(["ResponseId"])
+    """One row per ``ResponseId``.
+
+    Rows sharing a ``ResponseId`` are copies of one response, so dropping repeated
+    whole rows leaves one row per id; that is a hash aggregate on the row itself, with
+    no per-group buffer to sort.
+    """
+    return df.distinct()
 
 
 def have_want_pairs(df: DataFrame) -> DataFrame:

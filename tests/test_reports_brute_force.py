@@ -154,3 +154,10 @@ def test_median_pay_per_language_rank_error(spark, folder):
     for r in got:
         assert r["respondents"] == len(pays[r["language"]])
         assert _rank_ok(pays[r["language"]], 0.5, r["median_pay"])
+
+
+def test_dedup_keeps_exactly_one_row_per_response(spark, folder):
+    con = duck(folder)
+    ids = con.execute("SELECT COUNT(DISTINCT ResponseId) FROM survey_responses").fetchall()[0][0]
+    out = survey.survey_responses_dedup(spark, folder)
+    assert out.count() == ids == out.select("ResponseId").distinct().count()
