@@ -12,6 +12,7 @@ from rillet.functions.text import dollar_amount, quote_fields, split_answer
 
 
 def test_quote_fields_on_sample_sentences(spark):
+    # Quote lines made up for the test; some are deliberately malformed.
     lines = [
         ("On 2021-01-04 the cost per ton from 85001 to 85002 is $28.32 at ABC Hauling",),
         ("On week10 the cost per ton from 98001 to 29403 is $175.00 at BlueLine Logistics",),

@@ -27,6 +27,7 @@ def _write(path: str, text: str) -> str:
 
 
 def test_headerless_csv_bad_fields_become_null_and_extra_fields_are_ignored(spark):
+    # Readings made up for the test, with deliberately broken fields.
     path = _write(
         f"{_folder()}/readings.csv",
         "ZQM1,20180101,TMIN,-78,E,,a,0800\n"
@@ -48,6 +49,7 @@ def test_float_amount_widens_to_double(spark):
 
 
 def test_csv_with_header_keeps_text_and_padding(spark):
+    # Survey answers made up for the test, including a quoted comma and doubled quotes.
     path = _write(
         f"{_folder()}/survey.csv",
         'ResponseId,Country,LanguageHaveWorkedWith,LanguageWantToWorkWith\n'
@@ -61,6 +63,7 @@ def test_csv_with_header_keeps_text_and_padding(spark):
 
 
 def test_text_lines_keep_blank_lines_and_drop_line_endings(spark):
+    # Lines made up for the test, with Windows line endings and a blank line.
     path = _write(f"{_folder()}/quotes.txt", "On a line\r\n\r\nsecond\n")
     rows = [r["text"] for r in read_text_lines(spark, path).collect()]
     assert rows == ["On a line", "", "second"]
