@@ -2,10 +2,13 @@
 
 from rillet.operators.graph import connected_components
 from rillet.operators.itemsets import cross_pairs, frequent_itemsets, pair_counts
-from rillet.operators.ranking import dense_rank, numbered_top_k, top_k, top_k_per_group
+from rillet.operators.ranking import dense_rank, global_positions, numbered_top_k, top_k, top_k_per_group
+from rillet.operators.sequences import consecutive_gaps
 
 __all__ = [
     "connected_components",
+    "consecutive_gaps",
+    "global_positions",
     "cross_pairs",
     "dense_rank",
     "frequent_itemsets",

@@ -4,9 +4,10 @@
 each task keeps its own k best rows and only k rows per task are merged.
 ``top_k_per_group`` lets Spark push the rank limit below the shuffle (a window group
 limit), so at most k rows per group and task cross the network.
-``dense_rank`` ranks every distinct value of a column across the cluster: values are
-range-partitioned and sorted, each slice counts its values, and a running offset per
-slice (one row per slice) turns local positions into global ranks.
+``global_positions`` numbers every row of a table in a given order across the cluster:
+rows are range-partitioned and sorted, each slice counts its rows, and a running
+offset per slice (one row per slice) turns local positions into global ones.
+``dense_rank`` is the position of a value among the distinct values.
 """
 
 from __future__ import annotations
@@ -47,34 +48,34 @@ def top_k_per_group(
     return df.withColumn(position, F.row_number().over(w)).where(F.col(position) <= k)
 
 
-def dense_rank(
+def global_positions(
     df: DataFrame,
-    value: str,
-    rank: str,
-    descending: bool = True,
+    order: Sequence[Column],
+    position: str,
     slices: int | None = None,
 ) -> DataFrame:
-    """Add ``rank``: the dense rank of ``value`` over the whole table, NULL for NULL values.
+    """Add ``position``: the 1-based place of each row in ``order`` over the whole table.
 
-    Equal values share a rank and the next distinct value gets the next integer.
+    Rows are range-partitioned on ``order`` and sorted inside each slice; each slice
+    counts its rows, and a running sum over those counts (one row per slice) gives the
+    offset of every slice. Equal sort keys get distinct, adjacent positions. The result
+    is checkpointed, so the positions stay fixed however often it is read.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.col(value).desc() if descending else F.col(value).asc()
-    distinct_values = df.select(value).where(F.col(value).isNotNull()).distinct()
+    columns = df.columns
     numbered = (
-        distinct_values.repartitionByRange(n, key)
-        .sortWithinPartitions(key)
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
         .withColumn("_row_id", F.monotonically_increasing_id())
         .select(
-            value,
+            *columns,
             F.shiftright(F.col("_row_id"), _POSITION_BITS).alias("_slice"),
             F.col("_row_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
         )
         .checkpoint()
     )
-    # One row per slice: how many distinct values precede each slice.
     offsets = (
         numbered.groupBy("_slice")
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -89,7 +90,26 @@ def dense_rank(
         )
         .select("_slice", "_offset")
     )
-    ranks = numbered.join(F.broadcast(offsets), "_slice").select(
-        value, (F.col("_offset") + F.col("_pos") + 1).cast("int").alias(rank)
+    return numbered.join(F.broadcast(offsets), "_slice").select(
+        *columns, (F.col("_offset") + F.col("_pos") + 1).alias(position)
+    )
+
+
+def dense_rank(
+    df: DataFrame,
+    value: str,
+    rank: str,
+    descending: bool = True,
+    slices: int | None = None,
+) -> DataFrame:
+    """Add ``rank``: the dense rank of ``value`` over the whole table, NULL for NULL values.
+
+    Equal values share a rank and the next distinct value gets the next integer: the
+    rank of a value is its position among the distinct values.
+    """
+    key = F.col(value).desc() if descending else F.col(value).asc()
+    distinct_values = df.select(value).where(F.col(value).isNotNull()).distinct()
+    ranks = global_positions(distinct_values, [key], "_position", slices).select(
+        value, F.col("_position").cast("int").alias(rank)
     )
     return df.join(ranks, value, "left")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from rillet.functions.dates import calendar_day, month_index, month_text, week_monday
 from rillet.operators.graph import connected_components
-from rillet.scratch import new_run_folder
+from rillet.operators.sequences import consecutive_gaps
+from rillet.scratch import checkpoint_root, new_run_folder
 from rillet.sources.files import read_table
 from rillet.sources.jdbc import hash_slice_predicates, read_jdbc_table
 from rillet.sources.sinks import write_parquet
@@ -199,6 +200,31 @@ def activity_summary(joined: DataFrame) -> DataFrame:
     )
 
 
+def session_intervals(channels: DataFrame, starts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per user: sessions with a start time, and the approximate median gap in seconds
+    between consecutive session starts (NULL for a user with one session).
+
+    A session starts at its earliest recorded time. The gaps come from
+    ``consecutive_gaps``, which never gathers one user's sessions into one task.
+    """
+    checkpoint_root(channels.sparkSession)
+    first = starts.where(F.col("ts").isNotNull()).groupBy("sessionid").agg(F.min("ts").alias("start"))
+    user_sessions = (
+        channels.where(F.col("userid").isNotNull())
+        .select("userid", "sessionid")
+        .distinct()
+        .join(first, "sessionid")
+        .checkpoint()
+    )
+    counts = user_sessions.groupBy("userid").agg(F.count(F.lit(1)).alias("sessions"))
+    medians = (
+        consecutive_gaps(user_sessions, "userid", "start", "gap")
+        .groupBy("userid")
+        .agg(F.percentile_approx("gap", 0.5, accuracy).alias("median_gap_seconds"))
+    )
+    return counts.join(medians, "userid", "left")
+
+
 def earliest_start(starts: DataFrame) -> DataFrame:
     """One row per session: its earliest non-NULL start and its number of start rows."""
     return starts.groupBy("sessionid").agg(
@@ -445,6 +471,10 @@ def monthly_active_users_approx(spark: SparkSession, tables_dir: str) -> DataFra
     return monthly_active_approx(_joined(spark, tables_dir))
 
 
+def user_session_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return session_intervals(*_tables(spark, tables_dir))
+
+
 def user_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     channels, _ = _tables(spark, tables_dir)
     return identity_components(channels)

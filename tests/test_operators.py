@@ -96,3 +96,27 @@ def test_frequent_itemsets_brute_force(spark):
             if freq >= math.ceil(0.2 * len(baskets) - 1e-9) and freq >= 0.2 * len(baskets):
                 want[combo] = freq
     assert got == want
+
+
+def test_consecutive_gaps_with_a_hot_key_across_slices(spark):
+    import datetime as dt
+
+    from rillet.operators.sequences import consecutive_gaps
+
+    rng = random.Random(5)
+    base = dt.datetime(2024, 1, 1)
+    # Key 1 holds most rows, so its rows span several range slices.
+    rows = [(1, base + dt.timedelta(seconds=rng.randint(0, 10_000))) for _ in range(400)]
+    rows += [(k, base + dt.timedelta(seconds=rng.randint(0, 10_000))) for k in range(2, 40) for _ in range(3)]
+    rows += [(1, rows[0][1]), (None, base), (7, None)]
+    df = spark.createDataFrame(rows, "k long, ts timestamp_ntz")
+    got = sorted((r["k"], round(r["gap_seconds"], 6)) for r in consecutive_gaps(df, "k", "ts").collect())
+    want = []
+    by_key = {}
+    for k, t in rows:
+        if k is not None and t is not None:
+            by_key.setdefault(k, []).append(t)
+    for k, ts in by_key.items():
+        ts.sort()
+        want += [(k, round((b - a).total_seconds(), 6)) for a, b in zip(ts, ts[1:])]
+    assert got == sorted(want)

@@ -161,3 +161,25 @@ def test_dedup_keeps_exactly_one_row_per_response(spark, folder):
     ids = con.execute("SELECT COUNT(DISTINCT ResponseId) FROM survey_responses").fetchall()[0][0]
     out = survey.survey_responses_dedup(spark, folder)
     assert out.count() == ids == out.select("ResponseId").distinct().count()
+
+
+def test_session_intervals_brute_force(spark, folder):
+    con = duck(folder)
+    rows = con.execute(
+        "SELECT c.userid, s.start FROM (SELECT DISTINCT userid, sessionid FROM user_session_channel "
+        "WHERE userid IS NOT NULL) c JOIN (SELECT sessionid, MIN(ts) AS start FROM session_timestamp "
+        "WHERE ts IS NOT NULL GROUP BY sessionid) s USING (sessionid)"
+    ).fetchall()
+    starts = defaultdict(list)
+    for u, t in rows:
+        starts[u].append(t)
+    got = {r["userid"]: r for r in sessions.user_session_intervals(spark, folder).collect()}
+    assert set(got) == set(starts)
+    for u, ts in starts.items():
+        ts.sort()
+        gaps = [(b - a).total_seconds() for a, b in zip(ts, ts[1:])]
+        assert got[u]["sessions"] == len(ts)
+        if not gaps:
+            assert got[u]["median_gap_seconds"] is None
+        else:
+            assert _rank_ok(gaps, 0.5, got[u]["median_gap_seconds"])
