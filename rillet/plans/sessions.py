@@ -225,6 +225,29 @@ def session_intervals(channels: DataFrame, starts: DataFrame, accuracy: int = 10
     return counts.join(medians, "userid", "left")
 
 
+def channel_paths(channels: DataFrame, starts: DataFrame, sessions_in_path: int = 3) -> DataFrame:
+    """Users per path: the channels of a user's first sessions, in start order.
+
+    A session starts at its earliest recorded time and counts under the smallest
+    channel listed for it with that user ('(none)' if none); ties in start time are
+    ordered by session id. Keeping only the first sessions per user is a window with a
+    row limit, which Spark applies on each task before the shuffle, so a user with
+    many sessions sends at most ``sessions_in_path`` rows per task.
+    """
+    first = starts.where(F.col("ts").isNotNull()).groupBy("sessionid").agg(F.min("ts").alias("start"))
+    user_sessions = (
+        channels.where(F.col("userid").isNotNull())
+        .groupBy("userid", "sessionid")
+        .agg(F.min("channel").alias("channel"))
+        .join(first, "sessionid")
+    )
+    order = Window.partitionBy("userid").orderBy("start", "sessionid")
+    firsts = user_sessions.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= sessions_in_path)
+    steps = F.array_sort(F.collect_list(F.struct("_n", F.coalesce("channel", F.lit("(none)")).alias("c"))))
+    paths = firsts.groupBy("userid").agg(F.array_join(F.transform(steps, lambda x: x["c"]), " > ").alias("path"))
+    return paths.groupBy("path").agg(F.count(F.lit(1)).alias("users"))
+
+
 def earliest_start(starts: DataFrame) -> DataFrame:
     """One row per session: its earliest non-NULL start and its number of start rows."""
     return starts.groupBy("sessionid").agg(
@@ -475,6 +498,10 @@ def user_session_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return session_intervals(*_tables(spark, tables_dir))
 
 
+def channel_conversion_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel_paths(*_tables(spark, tables_dir))
+
+
 def user_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     channels, _ = _tables(spark, tables_dir)
     return identity_components(channels)
@@ -605,3 +632,16 @@ SELECT userid, COUNT(DISTINCT sessionid) AS sessions, MIN(ts) AS first_ts, MAX(t
        COUNT(DISTINCT CAST(ts AS DATE)) AS active_days
 FROM ({_JOINED_DUCKDB}) j WHERE userid IS NOT NULL GROUP BY userid
 """
+
+FIRST_THREE_CHANNEL_PATHS_DUCKDB = """
+WITH first AS (SELECT sessionid, MIN(ts) AS start FROM session_timestamp
+               WHERE ts IS NOT NULL GROUP BY sessionid),
+us AS (SELECT userid, sessionid, MIN(channel) AS channel FROM user_session_channel
+       WHERE userid IS NOT NULL GROUP BY userid, sessionid),
+r AS (SELECT us.userid, us.channel,
+             row_number() OVER (PARTITION BY us.userid ORDER BY first.start, us.sessionid) AS n
+      FROM us JOIN first USING (sessionid)),
+p AS (SELECT userid, string_agg(coalesce(channel, '(none)'), ' > ' ORDER BY n) AS path
+      FROM r WHERE n <= 3 GROUP BY userid)
+SELECT path, COUNT(*) AS users FROM p GROUP BY path
+"""

@@ -56,6 +56,7 @@ CASES = [
     (sessions.monthly_active_users_by_channel, sessions.USERS_PER_MONTH_AND_CHANNEL_DUCKDB),
     (sessions.rolling_28d_active_users, sessions.USERS_IN_TRAILING_28_DAYS_DUCKDB),
     (sessions.channel_monthly_share, sessions.CHANNEL_SHARE_PER_MONTH_DUCKDB),
+    (sessions.channel_conversion_paths, sessions.FIRST_THREE_CHANNEL_PATHS_DUCKDB),
     (sessions.monthly_new_users, sessions.NEW_USERS_PER_MONTH_DUCKDB),
     (sessions.monthly_retention_cohorts, sessions.RETENTION_BY_COHORT_DUCKDB),
     (sessions.user_first_touch_channel, sessions.FIRST_TOUCH_DUCKDB),
