@@ -104,6 +104,23 @@ def weekly_lane_costs(quotes: DataFrame) -> DataFrame:
     )
 
 
+def vendor_quarter_prices(quotes: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per vendor and calendar quarter of the quote week: quotes and their approximate
+    median dollar cost. Only quotes priced in dollars count; weeks that cannot be
+    placed (no year) form a NULL quarter of their own.
+    """
+    week = quote_week_start("week")
+    quarter = F.format_string("%d-Q%d", F.year(week), F.quarter(week))
+    return (
+        quotes.where(F.col("cost_usd").isNotNull())
+        .groupBy("vendor", F.when(week.isNotNull(), quarter).alias("quarter"))
+        .agg(
+            F.count(F.lit(1)).alias("quotes"),
+            F.percentile_approx("cost_usd", 0.5, accuracy).alias("median_cost"),
+        )
+    )
+
+
 def save_parsed(parsed: DataFrame, csv_folder: str, json_folder: str, mode: str = "errorifexists") -> None:
     """Write parsed quotes as headerless CSV and as JSON Lines."""
     write_csv(parsed, csv_folder, mode)
@@ -169,6 +186,10 @@ def lane_weekly_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_lane_costs(priced_quotes(_lines(spark, tables_dir)))
 
 
+def vendor_quarterly_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vendor_quarter_prices(priced_quotes(_lines(spark, tables_dir)))
+
+
 def lane_cheapest_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cheapest_vendor_per_lane(priced_quotes(_lines(spark, tables_dir)))
 

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from rillet.plans import orders, sessions, survey, weather
+from rillet.plans import freight, orders, sessions, survey, weather
 from tests.conftest import duck
 
 FOLDERS = ["sf0.01", "odd"]
@@ -183,3 +183,22 @@ def test_session_intervals_brute_force(spark, folder):
             assert got[u]["median_gap_seconds"] is None
         else:
             assert _rank_ok(gaps, 0.5, got[u]["median_gap_seconds"])
+
+
+def test_vendor_quarter_median_rank_error(spark, folder):
+    quotes = freight.transfer_cost_amounts(spark, folder)
+    rows = (
+        quotes.where("cost_usd IS NOT NULL")
+        .select("vendor", freight.quote_week_start("week").alias("w"), "cost_usd")
+        .collect()
+    )
+    groups = defaultdict(list)
+    for r in rows:
+        q = None if r["w"] is None else f"{r['w'].year}-Q{(r['w'].month - 1) // 3 + 1}"
+        groups[(r["vendor"], q)].append(r["cost_usd"])
+    got = freight.vendor_quarterly_prices(spark, folder).collect()
+    assert {(r["vendor"], r["quarter"]) for r in got} == set(groups)
+    for r in got:
+        values = groups[(r["vendor"], r["quarter"])]
+        assert r["quotes"] == len(values)
+        assert _rank_ok(values, 0.5, r["median_cost"])
