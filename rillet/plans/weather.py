@@ -143,6 +143,33 @@ def reading_coverage(df: DataFrame) -> DataFrame:
     )
 
 
+def anomalous_readings(df: DataFrame, limit: float = 3.0) -> DataFrame:
+    """Readings more than ``limit`` population standard deviations away from the mean of
+    the same station, measure type and calendar month (month of year, all years).
+
+    Only usable readings count (real calendar day, value not NULL or NaN). The mean and
+    deviation per group come from one aggregation with partial sums before its shuffle
+    and are joined back on the group, so a hot station is never gathered into one task.
+    """
+    temp = F.col("temperature").cast("double")
+    usable = df.where(
+        F.col("measure_type").isNotNull() & F.col("temperature").isNotNull()
+        & ~F.isnan("temperature") & is_calendar_day("date")
+    ).select("stationID", "measure_type", "date", "temperature",
+             F.pmod(yyyymm("date"), F.lit(100)).alias("_month"))
+    keys = ["stationID", "measure_type", "_month"]
+    stats = usable.groupBy(*keys).agg(
+        F.avg(temp).alias("mean"), F.stddev_pop(temp).alias("stddev")
+    ).where(F.col("stddev") > 0)
+    z = (F.col("temperature").cast("double") - F.col("mean")) / F.col("stddev")
+    return (
+        usable.join(stats, keys)
+        .withColumn("z", z)
+        .where(F.abs(F.col("z")) > limit)
+        .select("stationID", "measure_type", "date", "temperature", "mean", "stddev", "z")
+    )
+
+
 def read_readings_file(spark: SparkSession, path: str) -> DataFrame:
     """Headerless readings file read with the four declared leading fields."""
     return read_headerless_csv(spark, path, READINGS_SCHEMA)
@@ -217,6 +244,10 @@ def station_reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reading_coverage(_weather(spark, tables_dir))
 
 
+def station_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalous_readings(_weather(spark, tables_dir))
+
+
 def station_daily_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_range(_weather(spark, tables_dir))
 

@@ -202,3 +202,39 @@ def test_vendor_quarter_median_rank_error(spark, folder):
         values = groups[(r["vendor"], r["quarter"])]
         assert r["quotes"] == len(values)
         assert _rank_ok(values, 0.5, r["median_cost"])
+
+
+def test_anomalous_readings_brute_force(spark, folder):
+    import datetime as dt
+
+    con = duck(folder)
+    rows = con.execute(
+        "SELECT stationID, measure_type, date, temperature FROM weather "
+        "WHERE measure_type IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)"
+    ).fetchall()
+    groups = defaultdict(list)
+    for s, m, d, t in rows:
+        try:
+            dt.datetime.strptime(str(d), "%Y%m%d")
+        except ValueError:
+            continue
+        if not 10000101 <= d <= 99991231:
+            continue
+        groups[(s, m, d // 100 % 100)].append((d, float(t)))
+    want, unsure = set(), set()
+    for key, items in groups.items():
+        values = [t for _, t in items]
+        mean = math.fsum(values) / len(values)
+        sd = math.sqrt(math.fsum((v - mean) ** 2 for v in values) / len(values))
+        if sd <= 0:
+            continue
+        for d, t in items:
+            z = (t - mean) / sd
+            row = (key[0], key[1], d, round(t, 3))
+            if abs(abs(z) - 3) < 1e-9:
+                unsure.add(row)
+            elif abs(z) > 3:
+                want.add(row)
+    got = {(r["stationID"], r["measure_type"], r["date"], round(r["temperature"], 3))
+           for r in weather.station_anomaly_days(spark, folder).collect()}
+    assert got - unsure == want - unsure
