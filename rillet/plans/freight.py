@@ -109,10 +109,12 @@ def vendor_quarter_prices(quotes: DataFrame, accuracy: int = 10_000) -> DataFram
     median dollar cost. Only quotes priced in dollars count; weeks that cannot be
     placed (no year) form a NULL quarter of their own.
     """
-    week = quote_week_start("week")
+    week = F.col("_week")
     quarter = F.format_string("%d-Q%d", F.year(week), F.quarter(week))
     return (
         quotes.where(F.col("cost_usd").isNotNull())
+        # The week is parsed once here, not once per use in the grouping key.
+        .select("vendor", "cost_usd", quote_week_start("week").alias("_week"))
         .groupBy("vendor", F.when(week.isNotNull(), quarter).alias("quarter"))
         .agg(
             F.count(F.lit(1)).alias("quotes"),
