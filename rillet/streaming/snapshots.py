@@ -1,11 +1,16 @@
-"""A result table kept current by a streaming query, one committed snapshot per batch.
+"""Result tables kept current by streaming queries, committed once per batch.
 
 Spark's checkpoint makes the streaming state exactly-once: after a stop, the query
 resumes from its last committed offsets and replays at most the unfinished batch.
-The sink makes that replay harmless. Each batch writes its result into a new folder,
-then appends ``(batch_id, folder)`` to a small commit log. A batch already in the log
-is skipped, so a replayed batch is never applied twice; a folder left by a crashed
-attempt is simply never committed. Readers take the newest committed folder.
+The sinks here make that replay harmless. Each batch writes into a new folder, then
+appends ``(batch_id, folder)`` to a small commit log; a batch already in the log is
+skipped, and a folder left by a crashed attempt is simply never committed.
+
+``snapshot_writer`` commits a whole result per batch, for results with few rows (one
+row per channel, month or token). ``keyed_delta_writer`` commits only the keys a batch
+changed and folds them into a new snapshot every few batches, for results keyed by
+something that grows with the data (stations, customers); readers merge the newest
+snapshot with the deltas after it.
 """
 
 from __future__ import annotations
