@@ -158,6 +158,37 @@ def median_pay_per_language(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def experience_band(cell: str = "YearsCode"):
+    """Band of a years-of-coding answer: '<1', '1-5', '6-10', '11-20' or '>20'; NULL for
+    'NA', NULL or anything else. Cell ends are trimmed first."""
+    text = F.trim(F.col(cell))
+    years = F.when(text.rlike(r"^\d{1,3}$"), text.cast("int"))
+    return (
+        F.when(text == "Less than 1 year", F.lit("<1"))
+        .when(text == "More than 50 years", F.lit(">20"))
+        .when(years < 1, F.lit("<1"))
+        .when(years <= 5, F.lit("1-5"))
+        .when(years <= 10, F.lit("6-10"))
+        .when(years <= 20, F.lit("11-20"))
+        .when(years.isNotNull(), F.lit(">20"))
+    )
+
+
+def median_pay_per_experience(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per experience band: respondents stating a yearly pay and their approximate median.
+
+    Each response counts once; unknown experience forms a NULL band of its own.
+    """
+    answers = one_row_per_response(df.select("ResponseId", "YearsCode", "ConvertedCompYearly"))
+    paid = answers.select(experience_band().alias("experience_band"), yearly_pay().alias("pay")).where(
+        F.col("pay").isNotNull()
+    )
+    return paid.groupBy("experience_band").agg(
+        F.count(F.lit(1)).alias("respondents"),
+        F.percentile_approx("pay", 0.5, accuracy).alias("median_pay"),
+    )
+
+
 def read_survey_file(spark: SparkSession, path: str) -> DataFrame:
     """Survey CSV with a header line; keeps the id and the two language answers."""
     return read_csv_with_header(spark, path, ANSWER_COLUMNS)
@@ -230,6 +261,10 @@ def language_median_compensation(spark: SparkSession, tables_dir: str) -> DataFr
     return median_pay_per_language(_survey(spark, tables_dir))
 
 
+def survey_pay_by_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return median_pay_per_experience(_survey(spark, tables_dir))
+
+
 def survey_responses_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_row_per_response(_survey(spark, tables_dir))
 

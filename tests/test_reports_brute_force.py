@@ -238,3 +238,36 @@ def test_anomalous_readings_brute_force(spark, folder):
     got = {(r["stationID"], r["measure_type"], r["date"], round(r["temperature"], 3))
            for r in weather.station_anomaly_days(spark, folder).collect()}
     assert got - unsure == want - unsure
+
+
+def _band(answer):
+    if answer is None:
+        return None
+    text = answer.strip(" ")
+    if text == "Less than 1 year":
+        return "<1"
+    if text == "More than 50 years":
+        return ">20"
+    if not (text.isascii() and text.isdigit() and len(text) <= 3):
+        return None
+    years = int(text)
+    if years < 1:
+        return "<1"
+    return "1-5" if years <= 5 else "6-10" if years <= 10 else "11-20" if years <= 20 else ">20"
+
+
+def test_median_pay_per_experience_rank_error(spark, folder):
+    con = duck(folder)
+    rows = con.execute(
+        "SELECT ResponseId, any_value(YearsCode), any_value(ConvertedCompYearly) FROM survey_responses GROUP BY ResponseId"
+    ).fetchall()
+    pays = defaultdict(list)
+    for _, years, pay in rows:
+        if pay is None or not pay.strip(" ").isascii() or not pay.strip(" ").isdigit() or len(pay.strip(" ")) > 18:
+            continue
+        pays[_band(years)].append(int(pay.strip(" ")))
+    got = survey.survey_pay_by_experience(spark, folder).collect()
+    assert {r["experience_band"] for r in got} == set(pays)
+    for r in got:
+        assert r["respondents"] == len(pays[r["experience_band"]])
+        assert _rank_ok(pays[r["experience_band"]], 0.5, r["median_pay"])
