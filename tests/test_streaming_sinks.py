@@ -43,3 +43,14 @@ def test_keyed_deltas_compact_and_skip_replays(spark):
 def test_empty_result_before_first_batch(spark):
     folder = tempfile.mkdtemp(prefix="run-keyed-", dir="/tmp") + "/result"
     assert read_current_keyed(spark, folder, SCHEMA, ["k"]).count() == 0
+
+
+def test_folder_of_a_crashed_attempt_is_never_read(spark):
+    folder = tempfile.mkdtemp(prefix="run-keyed-", dir="/tmp") + "/result"
+    sink = keyed_delta_writer(folder, SCHEMA, ["k"], compact_every=3)
+    sink(spark.createDataFrame([("a", 1)], SCHEMA), 0)
+    # An attempt at batch 1 that wrote its rows but died before committing them.
+    spark.createDataFrame([("a", 999), ("z", 999)], SCHEMA).write.parquet(f"{folder}/delta-000000000001-crashed")
+    restarted = keyed_delta_writer(folder, SCHEMA, ["k"], compact_every=3)
+    restarted(spark.createDataFrame([("b", 2)], SCHEMA), 1)
+    assert _current(spark, folder) == {"a": 1, "b": 2}
