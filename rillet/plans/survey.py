@@ -189,6 +189,29 @@ def median_pay_per_experience(df: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
+def growth_gap(df: DataFrame) -> DataFrame:
+    """Per non-empty language: respondents using it, respondents wanting it, and the
+    difference as a share of all responses (positive for rising languages).
+
+    Responses are deduplicated first, so each (response, language, side) occurs once
+    and the counts need no distinct aggregation. The number of responses is one scalar,
+    computed by its own job and passed in as a literal.
+    """
+    answers = one_row_per_response(df.select("ResponseId", HAVE, WANT))
+    total = answers.count()
+    have = F.transform(distinct_tokens(split_answer(HAVE), drop_empty=True), lambda t: F.struct(t.alias("t"), F.lit(1).alias("k")))
+    want = F.transform(distinct_tokens(split_answer(WANT), drop_empty=True), lambda t: F.struct(t.alias("t"), F.lit(2).alias("k")))
+    sides = answers.select(F.explode(F.concat(F.coalesce(have, F.array()), F.coalesce(want, F.array()))).alias("m"))
+    counts = sides.groupBy(F.col("m.t").alias("language")).agg(
+        F.count_if(F.col("m.k") == 1).alias("have_respondents"),
+        F.count_if(F.col("m.k") == 2).alias("want_respondents"),
+    )
+    return counts.withColumn(
+        "gap_share",
+        (F.col("want_respondents") - F.col("have_respondents")).cast("double") / F.lit(float(max(total, 1))),
+    )
+
+
 def read_survey_file(spark: SparkSession, path: str) -> DataFrame:
     """Survey CSV with a header line; keeps the id and the two language answers."""
     return read_csv_with_header(spark, path, ANSWER_COLUMNS)
@@ -265,6 +288,10 @@ def survey_pay_by_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
     return median_pay_per_experience(_survey(spark, tables_dir))
 
 
+def language_growth_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return growth_gap(_survey(spark, tables_dir))
+
+
 def survey_responses_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_row_per_response(_survey(spark, tables_dir))
 
@@ -345,3 +372,18 @@ SELECT ResponseId,
        string_split(trim(LanguageWantToWorkWith, ' '), ';') AS language_want
 FROM survey_responses
 """
+
+LANGUAGE_GROWTH_GAP_DUCKDB = """
+WITH r AS (SELECT DISTINCT ResponseId, LanguageHaveWorkedWith AS h, LanguageWantToWorkWith AS w
+           FROM survey_responses),
+total AS (SELECT COUNT(*) AS n FROM r),
+hv AS (SELECT DISTINCT ResponseId, unnest(string_split(trim(h, ' '), ';')) AS language FROM r),
+wt AS (SELECT DISTINCT ResponseId, unnest(string_split(trim(w, ' '), ';')) AS language FROM r),
+c AS (SELECT language, COUNT(*) FILTER (WHERE k = 1) AS have_respondents,
+             COUNT(*) FILTER (WHERE k = 2) AS want_respondents
+      FROM (SELECT language, 1 AS k FROM hv UNION ALL SELECT language, 2 FROM wt) x
+      WHERE language <> '' GROUP BY language)
+SELECT language, have_respondents, want_respondents,
+       CAST(want_respondents - have_respondents AS DOUBLE) / GREATEST((SELECT n FROM total), 1) AS gap_share
+FROM c
+"""

@@ -38,6 +38,7 @@ CASES = [
     (survey.language_pair_counts, survey.USED_LANGUAGE_PAIRS_DUCKDB),
     (survey.have_want_transitions, survey.HAVE_WANT_RESPONDENTS_DUCKDB),
     (survey.survey_responses_dedup, survey.ONE_ROW_PER_RESPONSE_DUCKDB),
+    (survey.language_growth_gap, survey.LANGUAGE_GROWTH_GAP_DUCKDB),
     (sessions.channel_session_counts, sessions.JOINED_ROWS_PER_CHANNEL_DUCKDB),
     (sessions.monthly_active_users, sessions.USERS_PER_MONTH_DUCKDB),
     (sessions.monthly_active_users_sql, sessions.USERS_PER_MONTH_DUCKDB),
