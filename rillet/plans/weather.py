@@ -170,6 +170,26 @@ def anomalous_readings(df: DataFrame, limit: float = 3.0) -> DataFrame:
     )
 
 
+def frost_season_bounds(df: DataFrame) -> DataFrame:
+    """Per station and winter season: first and last day with a TMIN reading below zero,
+    and the number of such days.
+
+    A season runs from July 1 to June 30 and is labelled by the year it starts in
+    ('2019/20'). Only real calendar days count; the value is compared as stored.
+    """
+    day = F.col("day")
+    start_year = F.when(F.month(day) >= 7, F.year(day)).otherwise(F.year(day) - 1)
+    season = F.format_string("%d/%02d", start_year, F.pmod(start_year + 1, F.lit(100)))
+    frost = _measure(df, "TMIN").where(
+        (F.col("temperature") < 0) & ~F.isnan("temperature") & is_calendar_day("date")
+    ).select("stationID", F.try_to_date(F.col("date").cast("string"), "yyyyMMdd").alias("day"))
+    return frost.groupBy("stationID", season.alias("season")).agg(
+        F.min("day").alias("first_frost"),
+        F.max("day").alias("last_frost"),
+        F.count_distinct("day").alias("frost_days"),
+    )
+
+
 def read_readings_file(spark: SparkSession, path: str) -> DataFrame:
     """Headerless readings file read with the four declared leading fields."""
     return read_headerless_csv(spark, path, READINGS_SCHEMA)
@@ -248,6 +268,10 @@ def station_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalous_readings(_weather(spark, tables_dir))
 
 
+def station_first_frost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return frost_season_bounds(_weather(spark, tables_dir))
+
+
 def station_daily_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_range(_weather(spark, tables_dir))
 
@@ -352,6 +376,19 @@ WHERE d IS NOT NULL
 GROUP BY ALL
 """
 
+FROST_SEASON_BOUNDS_DUCKDB = """
+SELECT stationID,
+       printf('%d/%02d', sy, (sy + 1) % 100) AS season,
+       MIN(d) AS first_frost, MAX(d) AS last_frost, COUNT(DISTINCT d) AS frost_days
+FROM (SELECT stationID, d, CASE WHEN month(d) >= 7 THEN year(d) ELSE year(d) - 1 END AS sy
+      FROM (SELECT stationID, CAST(try_strptime(CAST(date AS VARCHAR), '%Y%m%d') AS DATE) AS d
+            FROM weather
+            WHERE measure_type = 'TMIN' AND temperature < 0 AND NOT isnan(temperature)
+              AND date BETWEEN 10000101 AND 99991231) x
+      WHERE d IS NOT NULL) y
+GROUP BY ALL
+"""
+
 FIRST_FOUR_READING_FIELDS_DUCKDB = """
 SELECT stationID, date, measure_type, temperature FROM weather
 """

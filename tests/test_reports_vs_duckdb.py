@@ -18,6 +18,7 @@ CASES = [
     (weather.weather_reading_validation, weather.READINGS_WITH_REJECT_REASON_DUCKDB),
     (weather.station_daily_range, weather.DAILY_TEMPERATURE_RANGE_DUCKDB),
     (weather.station_reading_gaps, weather.READING_COVERAGE_DUCKDB),
+    (weather.station_first_frost, weather.FROST_SEASON_BOUNDS_DUCKDB),
     (orders.customer_spend_stats, orders.SPEND_STATS_PER_CUSTOMER_DUCKDB),
     (orders.customer_spend_stats_sql, orders.SPEND_STATS_PER_CUSTOMER_DUCKDB),
     (orders.top_customers_by_spend, orders.TEN_LARGEST_SPENDERS_DUCKDB),
