@@ -99,6 +99,22 @@ def median_spend(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def repeat_buyers(df: DataFrame) -> DataFrame:
+    """Per item: customers who bought it, those who bought it on two or more lines, and
+    their share. Lines without a customer do not count; ids are compared as stored.
+    """
+    per_customer = (
+        df.where(F.col("cust_id").isNotNull())
+        .groupBy("item_id", "cust_id")
+        .agg(F.count(F.lit(1)).alias("_lines"))
+    )
+    return (
+        per_customer.groupBy("item_id")
+        .agg(F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("_lines") >= 2).alias("repeat_buyers"))
+        .withColumn("repeat_share", F.col("repeat_buyers").cast("double") / F.col("buyers"))
+    )
+
+
 def read_purchase_lines(spark: SparkSession, path: str) -> DataFrame:
     """Headerless purchase-lines file read with its declared schema."""
     return read_headerless_csv(spark, path, PURCHASE_LINES_SCHEMA)
@@ -145,6 +161,10 @@ def customer_distinct_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_items(_lines(spark, tables_dir))
 
 
+def item_repeat_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repeat_buyers(_lines(spark, tables_dir))
+
+
 def customer_spend_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return median_spend(_lines(spark, tables_dir))
 
@@ -192,3 +212,11 @@ DISTINCT_ITEMS_PER_CUSTOMER_DUCKDB = """
 SELECT cust_id, COUNT(DISTINCT item_id) AS distinct_items
 FROM customer_orders GROUP BY cust_id
 """
+
+REPEAT_BUYERS_PER_ITEM_DUCKDB = """
+SELECT item_id, COUNT(*) AS buyers, COUNT(*) FILTER (WHERE n >= 2) AS repeat_buyers,
+       CAST(COUNT(*) FILTER (WHERE n >= 2) AS DOUBLE) / COUNT(*) AS repeat_share
+FROM (SELECT item_id, cust_id, COUNT(*) AS n FROM customer_orders
+      WHERE cust_id IS NOT NULL GROUP BY item_id, cust_id) c
+GROUP BY item_id
+"""

@@ -25,6 +25,7 @@ CASES = [
     (orders.customer_spend_rank, orders.SPEND_DENSE_RANK_DUCKDB),
     (orders.item_total_revenue, orders.ITEM_LINES_AND_REVENUE_DUCKDB),
     (orders.customer_distinct_items, orders.DISTINCT_ITEMS_PER_CUSTOMER_DUCKDB),
+    (orders.item_repeat_buyers, orders.REPEAT_BUYERS_PER_ITEM_DUCKDB),
     (freight.transfer_cost_unmatched_lines, freight.UNMATCHED_LINE_COUNTS_DUCKDB),
     (freight.transfer_cost_amounts, freight.QUOTES_WITH_DOLLAR_COST_DUCKDB),
     (freight.lane_cost_summary, freight.LANE_COST_RANGE_DUCKDB),
