@@ -172,27 +172,33 @@ def transfer_cost_unmatched_lines(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def transfer_cost_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matching quote lines with their fields and the dollar cost as a decimal."""
     return priced_quotes(_lines(spark, tables_dir))
 
 
 def lane_cost_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quote count and dollar cost range per lane."""
     return lane_summary(priced_quotes(_lines(spark, tables_dir)))
 
 
 def vendor_quote_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed quotes per vendor, largest first."""
     lines = _lines(spark, tables_dir)
     return vendor_counts(lines.where(matches_quote("text")).select(*quote_fields("text")))
 
 
 def lane_weekly_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quote count and dollar cost range per lane and quote week."""
     return weekly_lane_costs(priced_quotes(_lines(spark, tables_dir)))
 
 
 def vendor_quarterly_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quotes and approximate median dollar cost per vendor and quarter."""
     return vendor_quarter_prices(priced_quotes(_lines(spark, tables_dir)))
 
 
 def lane_cheapest_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cheapest vendor per lane, with its cost and first week."""
     return cheapest_vendor_per_lane(priced_quotes(_lines(spark, tables_dir)))
 
 

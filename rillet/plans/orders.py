@@ -138,34 +138,42 @@ def customer_total_spend_renamed(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def customer_spend_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total, largest and mean line amount per customer."""
     return spend_stats(_lines(spark, tables_dir))
 
 
 def customer_spend_stats_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total, largest and mean line amount per customer, as SQL over a temporary view."""
     return spend_stats_sql(spark, _lines(spark, tables_dir))
 
 
 def top_customers_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customers with the largest total spend, numbered 1 to 10."""
     return top_spenders(_lines(spark, tables_dir), 10)
 
 
 def customer_spend_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's total spend with its dense rank, largest first."""
     return spend_ranks(_lines(spark, tables_dir))
 
 
 def item_total_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and total amount per item."""
     return item_revenue(_lines(spark, tables_dir))
 
 
 def customer_distinct_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of different items per customer."""
     return distinct_items(_lines(spark, tables_dir))
 
 
 def item_repeat_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers, repeat buyers and their share per item."""
     return repeat_buyers(_lines(spark, tables_dir))
 
 
 def customer_spend_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact line count and approximate median line amount per customer."""
     return median_spend(_lines(spark, tables_dir))
 
 

@@ -392,10 +392,12 @@ def _joined(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def channel_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joined session rows per channel, largest first."""
     return sessions_per_channel(*_tables(spark, tables_dir))
 
 
 def monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per month of session start, oldest first."""
     return monthly_active(_joined(spark, tables_dir))
 
 
@@ -405,38 +407,47 @@ def oldest_months_active_users(spark: SparkSession, tables_dir: str, months: int
 
 
 def monthly_active_users_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per month as SQL over temporary views, newest first."""
     return monthly_active_by_sql(spark, *_tables(spark, tables_dir))
 
 
 def channel_unique_users_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per channel as SQL over temporary views, by channel."""
     return channel_unique_users_by_sql(spark, *_tables(spark, tables_dir))
 
 
 def session_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every channel row paired with every start row of its session."""
     return session_rows(*_tables(spark, tables_dir), "inner")
 
 
 def session_join_left(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel rows with their start times, keeping sessions with none."""
     return session_rows(*_tables(spark, tables_dir), "left")
 
 
 def session_join_right(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start rows with their user and channel, keeping starts with no channel row."""
     return session_rows(*_tables(spark, tables_dir), "right")
 
 
 def session_join_full_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel rows and start rows combined, keeping unmatched rows of both."""
     return session_rows(*_tables(spark, tables_dir), "full_outer")
 
 
 def sessions_with_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel rows whose session has a start row."""
     return session_rows(*_tables(spark, tables_dir), "left_semi")
 
 
 def sessions_without_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel rows whose session has no start row."""
     return session_rows(*_tables(spark, tables_dir), "left_anti")
 
 
 def orphan_session_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start rows whose session is missing from the channel table."""
     channels, starts = _tables(spark, tables_dir)
     return starts.join(channels.select("sessionid"), "sessionid", "left_anti").select("sessionid", "ts")
 
@@ -450,59 +461,73 @@ def session_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_first_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest start and number of start rows per session."""
     _, starts = _tables(spark, tables_dir)
     return earliest_start(starts)
 
 
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per calendar day of session start."""
     return active_by_period(_joined(spark, tables_dir), calendar_day, "day", "dau")
 
 
 def weekly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per week (Monday start) of session start."""
     return active_by_period(_joined(spark, tables_dir), week_monday, "week_start", "wau")
 
 
 def monthly_active_users_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per month and channel."""
     return monthly_active_by_channel(_joined(spark, tables_dir))
 
 
 def channel_monthly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joined rows per month and channel, and their share of the month."""
     return monthly_channel_share(_joined(spark, tables_dir))
 
 
 def rolling_28d_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users in the 28 days ending at each active day."""
     return rolling_active(_joined(spark, tables_dir))
 
 
 def monthly_new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users counted in the month of their first session."""
     return new_users_per_month(_joined(spark, tables_dir))
 
 
 def monthly_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active users per first-session month and months since it."""
     return retention_cohorts(_joined(spark, tables_dir))
 
 
 def user_first_touch_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's first session time and its channel."""
     return first_touch(_joined(spark, tables_dir))
 
 
 def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions, first and last start and active days per user."""
     return activity_summary(_joined(spark, tables_dir))
 
 
 def monthly_active_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct users per month."""
     return monthly_active_approx(_joined(spark, tables_dir))
 
 
 def user_session_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions and approximate median gap between consecutive sessions per user."""
     return session_intervals(*_tables(spark, tables_dir))
 
 
 def channel_conversion_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users per path of channels of their first three sessions."""
     return channel_paths(*_tables(spark, tables_dir))
 
 
 def user_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user with the smallest user id of the group sharing sessions with it."""
     channels, _ = _tables(spark, tables_dir)
     return identity_components(channels)
 

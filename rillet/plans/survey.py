@@ -235,10 +235,12 @@ def _ranking_report(spark: SparkSession, tables_dir: str, column: str, purpose:
 
 
 def top_languages_used(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 most-mentioned languages used, saved as headerless CSV and returned in order."""
     return _ranking_report(spark, tables_dir, "language_have", "top-languages-used")
 
 
 def top_languages_wanted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 most-mentioned languages wanted, saved as headerless CSV and returned in order."""
     return _ranking_report(spark, tables_dir, "language_want", "top-languages-wanted")
 
 
@@ -253,46 +255,57 @@ def used_language_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_have_want_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions of every token as used and as wanted."""
     return have_and_want_mentions(language_arrays(_survey(spark, tables_dir)))
 
 
 def language_respondent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct respondents per used language."""
     return respondents_per_language(language_arrays(_survey(spark, tables_dir)))
 
 
 def language_respondent_counts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct respondents per used language."""
     return respondents_per_language(language_arrays(_survey(spark, tables_dir)), approx=True)
 
 
 def top_languages_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most-mentioned used languages per country."""
     return top_languages_per_country(_survey(spark, tables_dir))
 
 
 def language_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers naming each pair of different used languages."""
     return used_language_pairs(_survey(spark, tables_dir))
 
 
 def have_want_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Respondents naming each (used language, wanted language) pair."""
     return have_want_pairs(_survey(spark, tables_dir))
 
 
 def language_frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of used languages named together by at least 5% of responses."""
     return language_sets(_survey(spark, tables_dir))
 
 
 def language_median_compensation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Respondents stating a pay and their approximate median pay per used language."""
     return median_pay_per_language(_survey(spark, tables_dir))
 
 
 def survey_pay_by_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Respondents stating a pay and their approximate median pay per experience band."""
     return median_pay_per_experience(_survey(spark, tables_dir))
 
 
 def language_growth_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Respondents using and wanting each language, and the gap as a share of responses."""
     return growth_gap(_survey(spark, tables_dir))
 
 
 def survey_responses_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per survey response."""
     return one_row_per_response(_survey(spark, tables_dir))
 
 

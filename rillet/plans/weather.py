@@ -224,10 +224,12 @@ def station_lowest_tmin(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_min_temperature_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest TMIN reading per station, as SQL over a temporary view of the readings."""
     return lowest_tmin_sql(spark, _weather(spark, tables_dir))
 
 
 def station_temperature_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every TMIN reading as station and value."""
     return readings_of(_weather(spark, tables_dir), "TMIN")
 
 
@@ -237,42 +239,52 @@ def tmin_readings_by_sql_filter(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def station_max_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest TMAX reading per station."""
     return highest_per_station(_weather(spark, tables_dir), "TMAX", "max_temp")
 
 
 def station_monthly_min_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest TMIN reading per station and yyyyMM month."""
     return lowest_per_station_month(_weather(spark, tables_dir))
 
 
 def station_yearly_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest TMIN and highest TMAX per station and year."""
     return yearly_extremes(_weather(spark, tables_dir))
 
 
 def station_measure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per station and measure type, as a coverage report."""
     return measure_counts(_weather(spark, tables_dir))
 
 
 def weather_readings_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One copy of each distinct reading row."""
     return distinct_readings(_weather(spark, tables_dir))
 
 
 def station_temperature_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact count and approximate median and 90th percentile of TMIN per station."""
     return tmin_quantiles(_weather(spark, tables_dir))
 
 
 def station_reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last reading day, reading days and missing days per station and measure type."""
     return reading_coverage(_weather(spark, tables_dir))
 
 
 def station_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings more than three standard deviations from their station-month mean."""
     return anomalous_readings(_weather(spark, tables_dir))
 
 
 def station_first_frost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last frost day per station and winter season."""
     return frost_season_bounds(_weather(spark, tables_dir))
 
 
 def station_daily_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest TMIN, highest TMAX and their spread per station and day."""
     return daily_range(_weather(spark, tables_dir))
 
 
