@@ -50,7 +50,8 @@ def main(argv: list[str] | None = None) -> int:
     available = reports()
     if args.command == "list":
         for name in sorted(available):
-            print(name)
+            summary = (available[name].__doc__ or "").strip().splitlines()[0]
+            print(f"{name:40s} {summary}")
         return 0
     if args.report not in available:
         parser.error(f"unknown report {args.report!r}; see 'list'")
