@@ -168,7 +168,7 @@ def channel_session_counts_job(
     """Keep joined session rows per channel current as session start files arrive."""
     joined = _joined_starts(spark, starts_folder, channels, checkpoint, files_per_batch)
     counts = joined.groupBy("channel").agg(F.count(F.lit(1)).alias("count"))
-    return run(counts, checkpoint, snapshot_writer(result_folder, _full_state))
+    return run(counts, checkpoint, snapshot_writer(result_folder, _full_state, needs_previous=False))
 
 
 def current_channel_session_counts(spark: SparkSession, result_folder: str) -> DataFrame:
@@ -226,7 +226,7 @@ def top_languages_used_job(
         .groupBy("language_have")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    return run(counts, checkpoint, snapshot_writer(result_folder, _top_50))
+    return run(counts, checkpoint, snapshot_writer(result_folder, _top_50, needs_previous=False))
 
 
 def current_top_languages_used(spark: SparkSession, result_folder: str) -> DataFrame:

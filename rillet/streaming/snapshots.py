@@ -58,12 +58,15 @@ def read_current(spark: SparkSession, folder: str, schema: T.StructType) -> Data
 
 
 def snapshot_writer(
-    folder: str, build: Callable[[DataFrame, DataFrame | None, SparkSession], DataFrame]
+    folder: str,
+    build: Callable[[DataFrame, DataFrame | None, SparkSession], DataFrame],
+    needs_previous: bool = True,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that commits ``build(batch, previous, spark)`` per batch.
 
     ``previous`` is the last committed snapshot (None for the first batch), for sinks
-    that fold each batch's increments into a running result.
+    that fold each batch's increments into a running result; with ``needs_previous``
+    off it is always None and never opened.
     """
 
     # The newest commit, read from the log once per run and then kept up to date here.
@@ -79,7 +82,7 @@ def snapshot_writer(
             last.update(batch_id=newest["batch_id"] if newest else -1, path=newest["path"] if newest else None)
         if batch_id <= last["batch_id"]:
             return
-        previous = spark.read.parquet(last["path"]) if last["path"] else None
+        previous = spark.read.parquet(last["path"]) if needs_previous and last["path"] else None
         path = f"{folder.rstrip('/')}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         build(batch, previous, spark).write.mode("errorifexists").parquet(path)
         entry = spark.createDataFrame([(int(batch_id), path)], _LOG_SCHEMA)
