@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -45,3 +45,21 @@ def _join(root: str, *parts: str) -> str:
     if "://" in root:
         return "/".join([root.rstrip("/"), *parts])
     return os.path.join(root, *parts)
+
+
+def saved(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """Write ``df`` under the shared root; return it as read back, and its folder.
+
+    This cuts the lineage like ``checkpoint()`` does: a lost executor costs a re-read,
+    not a new computation. Unlike a checkpoint, the table read back has the size of its
+    files as its estimate, so repeated rounds do not multiply estimates.
+    """
+    folder = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder), folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``saved`` made in this run, once nothing reads it any more."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -9,7 +9,7 @@ import random
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from rillet.operators.graph import connected_components
+from rillet.operators.graph import component_labels, connected_components
 from rillet.operators.itemsets import frequent_itemsets, pair_counts
 from rillet.operators.ranking import dense_rank, numbered_top_k, top_k_per_group
 
@@ -46,6 +46,18 @@ def test_connected_components_matches_union_find(spark):
     assert got == _union_find(nodes, [(a, b) for a, b in edges])
 
 
+def test_components_of_long_chains_take_few_rounds(spark):
+    n = 1000
+    falling = [0, *range(n, 0, -1)]  # the smallest id at one end, the rest falling
+    shuffled = list(range(n + 1))
+    random.Random(11).shuffle(shuffled)
+    for chain in (falling, shuffled):
+        links = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
+        labels, rounds = component_labels(links)
+        assert {r["node"]: r["label"] for r in labels.collect()} == {i: 0 for i in range(1, n + 1)}
+        assert rounds <= 2 * math.log2(n)
+
+
 def test_dense_rank_matches_brute_force(spark):
     rng = random.Random(3)
     values = [float(rng.randint(-20, 20)) for _ in range(500)] + [None, None, -0.0, 0.0]
