@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,11 @@ BUFFER_TOKENS = 1 << 20
 #: Tokens in a step group: each holds this many, whatever the lengths of its sequences.
 STEP_TOKENS = 1 << 16
 #: Words whose ids a task remembers.
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 3 << 18
+
+#: Byte-level vocabularies show bytes without a visible Latin-1 character as code points from 256 on.
+_HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
+_SHOWN_BYTES = {byte: 256 + place for place, byte in enumerate(_HIDDEN_BYTES)}
 
 _SCHEMA = (
     "start long, length long, ids_crc32 long, doc_tokens long, "
@@ -42,34 +48,63 @@ class WordTokenizer:
     """Token ids of texts as little-endian unsigned 32-bit integers.
 
     For tokenizers that drop white space: then the ids of a text are those of its words
-    in a row, and each word needs encoding only once.
+    in a row, and each word needs encoding only once. Where they also ignore case and part
+    letters from punctuation, a plain word shares its ids with ``word`` and the mark after it.
     """
 
     #: Characters that Python takes for white space and tokenizers may not.
     _DOUBTFUL = "\x1c\x1d\x1e\x1f\x85"
+    _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {"": b""}
+        self.parts_plain_words = all(
+            self._encode([word])[0] == b"".join(map(self._of_model, parts))
+            for word, parts in (("The", ["the"]), ("Straße,", ["straße", ","]), ("ÑA.", ["ña", "."]))
+        )
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join(i.to_bytes(4, "little") for i in x.ids) for x in found]
-
-    def ids(self, text: str | None) -> bytes:
-        text = text or ""
-        if any(char in text for char in self._DOUBTFUL):
-            return self._encode([text])[0]
-        words = text.split()
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            new = list({word for word in words if word not in self.words})
-            if len(self.words) + len(new) > CACHED_WORDS:
-                self.words.clear()
-                new = list(set(words))
-            self.words.update(zip(new, self._encode(new)))
-            return b"".join(map(self.words.__getitem__, words))
+        return [np.array(x.ids, "<u4").tobytes() for x in found]
+
+    def _of_model(self, word: str) -> bytes:
+        shown = word if word.isascii() else word.encode().decode("latin-1").translate(_SHOWN_BYTES)
+        return b"".join([token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(shown)])
+
+    def _learn(self, new: set[str]) -> None:
+        known, others = self.words, []
+        for word in new:
+            plain = self.parts_plain_words and self._PLAIN.fullmatch(word)
+            if plain:
+                ids = b""
+                for part in (plain[1].lower(), plain[2]):
+                    if part not in known:
+                        known[part] = self._of_model(part)
+                    ids += known[part]
+                known[word] = ids
+            else:
+                others.append(word)
+        known.update(zip(others, self._encode(others)))
+
+    def ids(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text; NULL has none."""
+        out = []
+        for start in range(0, len(texts), 500):
+            some = [text or "" for text in texts[start : start + 500]]
+            split = [[] if any(char in text for char in self._DOUBTFUL) else text.split() for text in some]
+            if len(self.words) > CACHED_WORDS:
+                self.words = {"": b""}
+            self._learn(set().union(*split).difference(self.words))
+            for text, words in zip(some, split):
+                out.append(b"".join(map(self.words.__getitem__, words)) if words else self._encode([text])[0])
+        return out
+
+
+@cache
+def tokenizer_of(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker: its words serve all tasks that the worker runs."""
+    return WordTokenizer(path)
 
 
 class Packer:
@@ -154,15 +189,15 @@ def packed_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def _pack_batches(tokenizer_file: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer, packer, writer = WordTokenizer(tokenizer_file), Packer(), None
+    tokenizer, packer, writer = tokenizer_of(tokenizer_file), Packer(), None
     carried: list[tuple[object, bytes, int, int]] = []  # the tokens of documents not yet packed whole
     held = 0
     for batch in batches:
         if not batch.num_rows:
             continue
         writer = writer or _Writer(batch.column("part")[0].as_py(), batch.schema.field("doc_id").type)
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            ids = tokenizer.ids(text) + END_ID.to_bytes(4, "little")
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.ids(batch.column("text").to_pylist())):
+            ids += END_ID.to_bytes(4, "little")
             carried.append((doc_id, ids, 0, len(ids) // 4))
             held += len(ids) // 4
             if held >= BUFFER_TOKENS:
