@@ -375,7 +375,9 @@ def main_labels(nodes: list[Node]) -> np.ndarray:
 def fit_main_text(pages: DataFrame, most: int = TRAIN_PAGES) -> BoostedTrees:
     """Trees taught by at most ``most`` pages, chosen by a hash of ``page_id``, and by other layouts of them."""
     known = pages.where(F.col("html").isNotNull()).select(F.xxhash64("page_id").alias("place"), "html")
-    rows = known.orderBy("place", "html").limit(most).collect()
+    first = [row["place"] for row in known.select("place").orderBy("place").limit(most).collect()]
+    chosen = known.where(F.col("place") <= F.lit(max(first, default=0)))  # so tasks send few pages
+    rows = chosen.orderBy("place", "html").limit(most).collect()
     parsed = [parse(row["html"]) for row in rows]
     rng = np.random.default_rng(7)
     lessons = [nodes for nodes in parsed if any(node.tag in ("article", "main") for node in nodes)]
