@@ -107,7 +107,8 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     members = best.select("tree_id", F.col("message_id").alias("leaf_id"), "path_score", "message_id")
     for jump in jumps:  # each doubles the stretch of path that is known
         both = F.explode(F.array_compact(F.array("message_id", "up"))).alias("message_id")
-        members = members.join(jump, _KEY, "left").select("tree_id", "leaf_id", "path_score", both)
+        longer = members.join(jump, _KEY, "left").select("tree_id", "leaf_id", "path_score", both)
+        members, _ = saved(longer, "reply-trees")
     return members.join(rooted.select(*_KEY, "depth"), _KEY)
 
 
