@@ -301,12 +301,12 @@ def read_session_tables_jdbc(
     spark: SparkSession,
     url: str,
     properties: dict[str, str],
-    schema: str = "raw_data",
+    schema: str,
     slices: int = 16,
 ) -> tuple[DataFrame, DataFrame]:
     """Both session tables from a relational database, each read in ``slices`` parallel parts.
 
-    Rows are split by the first hex digit of ``sessionid``, so every slice is a plain
+    Rows are split by ranges of ``sessionid``, so every slice is a plain
     predicate the database can answer from its own index; column names and types come
     from the database. ``url`` and ``properties`` (user, password, driver) come from the
     caller and are never written in a job.
@@ -338,19 +338,21 @@ def copy_table_jdbc(
 # ---- the SQL forms ----------------------------------------------------------------
 
 CHANNEL_UNIQUE_USERS_SQL = """
-SELECT channel, COUNT(DISTINCT userId) AS unique_users
-FROM {starts} st
-JOIN {channels} usc ON st.sessionID = usc.sessionID
+WITH started AS (SELECT DISTINCT sessionid FROM {starts}),
+     visits AS (SELECT DISTINCT channel, sessionid, userid FROM {channels})
+SELECT channel, count(DISTINCT userid) AS unique_users
+FROM visits LEFT SEMI JOIN started USING (sessionid)
 GROUP BY channel
-ORDER BY channel
+ORDER BY channel ASC NULLS FIRST
 """
 
 MONTHLY_ACTIVE_USERS_SQL = """
-SELECT LEFT(st.ts, 7) AS month,
-       COUNT(DISTINCT usc.userid) AS mau
-FROM {starts} st
-JOIN {channels} usc ON st.sessionid = usc.sessionid
-GROUP BY LEFT(st.ts, 7)
+WITH session_months AS (SELECT DISTINCT sessionid, left(ts, 7) AS month FROM {starts}),
+     session_users AS (SELECT DISTINCT sessionid, userid FROM {channels}),
+     active AS (SELECT DISTINCT month, userid FROM session_months JOIN session_users USING (sessionid))
+SELECT month, count(userid) AS mau
+FROM active
+GROUP BY month
 ORDER BY month DESC
 """
 
@@ -391,6 +393,19 @@ def _joined(spark: SparkSession, tables_dir: str) -> DataFrame:
     return session_rows(*_tables(spark, tables_dir))
 
 
+def distinct_session_rows(channels: DataFrame, starts: DataFrame) -> DataFrame:
+    """Joined rows without repeats, which are removed before the join.
+
+    For reports that count or compare distinct values: a session sent m times on one
+    side and n times on the other joins to one row, not to m * n.
+    """
+    return session_rows(channels.distinct(), starts.distinct())
+
+
+def _joined_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distinct_session_rows(*_tables(spark, tables_dir))
+
+
 def channel_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joined session rows per channel, largest first."""
     return sessions_per_channel(*_tables(spark, tables_dir))
@@ -398,12 +413,12 @@ def channel_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct users per month of session start, oldest first."""
-    return monthly_active(_joined(spark, tables_dir))
+    return monthly_active(_joined_once(spark, tables_dir))
 
 
 def oldest_months_active_users(spark: SparkSession, tables_dir: str, months: int = 12) -> DataFrame:
     """Monthly active users of the ``months`` oldest months (NULL month first)."""
-    return monthly_active(_joined(spark, tables_dir)).limit(months)
+    return monthly_active(_joined_once(spark, tables_dir)).limit(months)
 
 
 def monthly_active_users_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -468,17 +483,17 @@ def session_first_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct users per calendar day of session start."""
-    return active_by_period(_joined(spark, tables_dir), calendar_day, "day", "dau")
+    return active_by_period(_joined_once(spark, tables_dir), calendar_day, "day", "dau")
 
 
 def weekly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct users per week (Monday start) of session start."""
-    return active_by_period(_joined(spark, tables_dir), week_monday, "week_start", "wau")
+    return active_by_period(_joined_once(spark, tables_dir), week_monday, "week_start", "wau")
 
 
 def monthly_active_users_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct users per month and channel."""
-    return monthly_active_by_channel(_joined(spark, tables_dir))
+    return monthly_active_by_channel(_joined_once(spark, tables_dir))
 
 
 def channel_monthly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -488,32 +503,32 @@ def channel_monthly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_28d_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct users in the 28 days ending at each active day."""
-    return rolling_active(_joined(spark, tables_dir))
+    return rolling_active(_joined_once(spark, tables_dir))
 
 
 def monthly_new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users counted in the month of their first session."""
-    return new_users_per_month(_joined(spark, tables_dir))
+    return new_users_per_month(_joined_once(spark, tables_dir))
 
 
 def monthly_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active users per first-session month and months since it."""
-    return retention_cohorts(_joined(spark, tables_dir))
+    return retention_cohorts(_joined_once(spark, tables_dir))
 
 
 def user_first_touch_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's first session time and its channel."""
-    return first_touch(_joined(spark, tables_dir))
+    return first_touch(_joined_once(spark, tables_dir))
 
 
 def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions, first and last start and active days per user."""
-    return activity_summary(_joined(spark, tables_dir))
+    return activity_summary(_joined_once(spark, tables_dir))
 
 
 def monthly_active_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct users per month."""
-    return monthly_active_approx(_joined(spark, tables_dir))
+    return monthly_active_approx(_joined_once(spark, tables_dir))
 
 
 def user_session_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:

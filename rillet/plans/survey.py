@@ -138,7 +138,7 @@ def language_sets(df: DataFrame, min_support: float = 0.05) -> DataFrame:
 def yearly_pay(cell: str = "ConvertedCompYearly"):
     """Yearly pay as a whole number where the answer is digits (cell ends trimmed), else NULL."""
     text = F.trim(F.col(cell))
-    return F.when(text.rlike(r"^\d{1,18}$"), text.cast("long"))
+    return F.when(text.rlike(r"^\d+$"), text.try_cast("decimal(38,0)"))
 
 
 def median_pay_per_language(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -162,7 +162,7 @@ def experience_band(cell: str = "YearsCode"):
     """Band of a years-of-coding answer: '<1', '1-5', '6-10', '11-20' or '>20'; NULL for
     'NA', NULL or anything else. Cell ends are trimmed first."""
     text = F.trim(F.col(cell))
-    years = F.when(text.rlike(r"^\d{1,3}$"), text.cast("int"))
+    years = F.when(text.rlike(r"^\d+$"), text.try_cast("decimal(38,0)"))
     return (
         F.when(text == "Less than 1 year", F.lit("<1"))
         .when(text == "More than 50 years", F.lit(">20"))
@@ -194,11 +194,10 @@ def growth_gap(df: DataFrame) -> DataFrame:
     difference as a share of all responses (positive for rising languages).
 
     Responses are deduplicated first, so each (response, language, side) occurs once
-    and the counts need no distinct aggregation. The number of responses is one scalar,
-    computed by its own job and passed in as a literal.
+    and the counts need no distinct aggregation. The number of responses is joined as one row.
     """
     answers = one_row_per_response(df.select("ResponseId", HAVE, WANT))
-    total = answers.count()
+    total = answers.agg(F.count("*").cast("double").alias("_responses"))
     have = F.transform(distinct_tokens(split_answer(HAVE), drop_empty=True), lambda t: F.struct(t.alias("t"), F.lit(1).alias("k")))
     want = F.transform(distinct_tokens(split_answer(WANT), drop_empty=True), lambda t: F.struct(t.alias("t"), F.lit(2).alias("k")))
     sides = answers.select(F.explode(F.concat(F.coalesce(have, F.array()), F.coalesce(want, F.array()))).alias("m"))
@@ -206,10 +205,8 @@ def growth_gap(df: DataFrame) -> DataFrame:
         F.count_if(F.col("m.k") == 1).alias("have_respondents"),
         F.count_if(F.col("m.k") == 2).alias("want_respondents"),
     )
-    return counts.withColumn(
-        "gap_share",
-        (F.col("want_respondents") - F.col("have_respondents")).cast("double") / F.lit(float(max(total, 1))),
-    )
+    gap = (F.col("want_respondents") - F.col("have_respondents")).cast("double") / F.col("_responses")
+    return counts.join(F.broadcast(total)).withColumn("gap_share", gap).drop("_responses")
 
 
 def read_survey_file(spark: SparkSession, path: str) -> DataFrame:

@@ -52,22 +52,17 @@ def read_jdbc_table(
 
 
 def hash_slice_predicates(column: str, slices: int) -> list[str]:
-    """Predicates that split a text-keyed table into ``slices`` disjoint parts.
+    """Predicates that split a table keyed by lower-case hex text into ``slices`` even parts."""
+    return key_slice_predicates(column, [f"{(i << 32) // slices:08x}" for i in range(1, slices)])
 
-    Uses the first character of a lower-case hex key (such as an MD5 session id); rows
-    whose key is NULL or not hex fall into the last slice, so the slices cover every row.
+
+def key_slice_predicates(column: str, bounds: list[str]) -> list[str]:
+    """Predicates for the key ranges between ascending ``bounds``, one more than there are bounds.
+
+    Every key, whatever its text, is in exactly one range; the last one also has NULL.
     """
-    if not 1 <= slices <= 16:
-        raise ValueError("slices must be between 1 and 16")
-    digits = "0123456789abcdef"
-    bounds = [round(i * 16 / slices) for i in range(slices + 1)]
-    groups = [digits[bounds[i] : bounds[i + 1]] for i in range(slices)]
-    preds = []
-    for i, group in enumerate(groups):
-        chars = ", ".join(f"'{c}'" for c in group)
-        pred = f"SUBSTR({column}, 1, 1) IN ({chars})"
-        if i == slices - 1:
-            known = ", ".join(f"'{c}'" for c in digits)
-            pred = f"({pred}) OR {column} IS NULL OR SUBSTR({column}, 1, 1) NOT IN ({known})"
-        preds.append(pred)
-    return preds
+    quoted = ["'" + bound.replace("'", "''") + "'" for bound in bounds]
+    if not quoted:
+        return ["1 = 1"]
+    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(quoted, quoted[1:])]
+    return [f"{column} < {quoted[0]}", *inner, f"{column} >= {quoted[-1]} OR {column} IS NULL"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from rillet.plans import sessions
 
@@ -77,3 +78,16 @@ def test_conflicts_count_null_as_a_value(spark):
     )
     got = {tuple(r) for r in sessions.conflicting_sessions(channels).collect()}
     assert got == {("s", 2, 1, 1), ("u", 2, 1, 1)}
+
+
+def test_repeats_on_both_sides_are_removed_before_the_join(spark):
+    # One session sent a thousand times by both sources, made up for this test.
+    channels = spark.createDataFrame([(1, "s", "Search")] * 1000, "userid long, sessionid string, channel string")
+    starts = spark.createDataFrame([("s", "2024-05-01 10:00:00")] * 1000, "sessionid string, ts string").select(
+        "sessionid", F.col("ts").cast("timestamp_ntz").alias("ts")
+    )
+    joined = sessions.distinct_session_rows(channels, starts)
+    assert joined.count() == 1
+    assert [tuple(r) for r in sessions.monthly_active(joined).collect()] == [("2024-05", 1)]
+    assert [tuple(r) for r in sessions.monthly_active_by_sql(spark, channels, starts).collect()] == [("2024-05", 1)]
+    assert [tuple(r) for r in sessions.channel_unique_users_by_sql(spark, channels, starts).collect()] == [("Search", 1)]

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from rillet.plans import freight, orders, survey, weather
 from rillet.sources.files import (
     PURCHASE_LINES_SCHEMA,
@@ -112,12 +115,14 @@ def test_readings_sql_view_equals_dataframe(spark):
     assert a == b == {("A", 3.0), ("B", None), (None, -1.0)}
 
 
-def test_hash_slices_cover_every_key_once():
-    preds = hash_slice_predicates("sessionid", 5)
-    assert len(preds) == 5 and "IS NULL" in preds[-1]
-    keys = "0123456789abcdef"
-    owners = {k: [i for i, p in enumerate(preds) if f"'{k}'" in p.split(" OR ")[0]] for k in keys}
-    assert all(len(v) == 1 for v in owners.values())
+@pytest.mark.parametrize("slices", [1, 5, 40])
+def test_hash_slices_cover_every_key_once(spark, slices):
+    keys = [f"{n * 0x10101:08x}{n:024x}" for n in range(0, 65536, 257)] + ["", "Zz'x", "~", "é", "ffffffff", None]
+    df = spark.createDataFrame([(k,) for k in keys], "sessionid string")
+    predicates = hash_slice_predicates("sessionid", slices)
+    assert len(predicates) == slices
+    hits = df.select(sum((F.coalesce(F.expr(p), F.lit(False)).cast("int") for p in predicates), F.lit(0)).alias("n"))
+    assert {r["n"] for r in hits.collect()} == {1}
 
 
 def test_staged_totals_equal_both_spellings(spark):
