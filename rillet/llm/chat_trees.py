@@ -71,45 +71,49 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         .agg(F.min("parent_id").alias("parent_id"), F.max(F.coalesce("score", F.lit(0))).cast("double").alias("score"))
     )
     known = nodes.select("tree_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("up"))
+    # Of every message: the one so many steps above it, and the depth and score of the path below that one.
     state, _ = saved(
         nodes.join(known, ["tree_id", "parent_id"], "left").select(*_KEY, "up", "score", F.lit(1).alias("depth")),
         "reply-trees",
     )
-    leaves = state.join(
-        state.select("tree_id", F.col("up").alias("message_id")), _KEY, "left_anti"
-    ).select(*_KEY)
-    jumps, reach, total = [], 1, state.count()
-    while reach <= total:
-        jump = state.where(F.col("up").isNotNull()).select(*_KEY, "up")
-        if not jump.take(1):
-            break
-        jumps.append(jump)
-        above = state.select(
+    parents = state.select("tree_id", F.col("up").alias("message_id"))
+    leaves = state.select(*_KEY).join(parents, _KEY, "left_anti")
+    total, jumps = state.count(), []
+    rooted, below = state.where(F.col("up").isNull()), state.where(F.col("up").isNotNull())
+    while 1 << len(jumps) <= total and below.take(1):
+        jumps.append(below.select(*_KEY, "up"))
+        above = rooted.unionByName(below).select(
             "tree_id",
             F.col("message_id").alias("up"),
             F.col("up").alias("next_up"),
             F.col("score").alias("more_score"),
             F.col("depth").alias("more_depth"),
         )
-        state, _ = saved(
-            state.join(above, ["tree_id", "up"], "left").select(
-                *_KEY,
-                F.col("next_up").alias("up"),
-                (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
-                (F.col("depth") + F.coalesce("more_depth", F.lit(0))).alias("depth"),
+        longer = below.join(above, ["tree_id", "up"]).select(
+            *_KEY,
+            F.col("next_up").alias("up"),
+            (F.col("score") + F.col("more_score")).alias("score"),
+            (F.col("depth") + F.col("more_depth")).alias("depth"),
+        )
+        state, _ = saved(longer, "reply-trees")
+        rooted, below = rooted.unionByName(state.where(F.col("up").isNull())), state.where(F.col("up").isNotNull())
+    scored = rooted.join(leaves, _KEY).withColumn("path_score", F.col("score") / F.col("depth"))
+    order = [F.col("path_score").desc(), F.col("message_id").asc()]
+    best = top_k_per_group(scored, ["tree_id"], order, per_tree)
+    members, _ = saved(
+        best.select("tree_id", F.col("message_id").alias("leaf_id"), "path_score", "message_id", "depth"), "reply-trees"
+    )
+    for place, jump in enumerate(jumps):  # each doubles the stretch of path that is known
+        steps = 1 << place
+        further = members.where(F.col("depth") > steps).join(jump, _KEY)
+        found, _ = saved(
+            further.select(
+                "tree_id", "leaf_id", "path_score", F.col("up").alias("message_id"), (F.col("depth") - steps).alias("depth")
             ),
             "reply-trees",
         )
-        reach *= 2
-    rooted = state.where(F.col("up").isNull()).select(*_KEY, "depth", (F.col("score") / F.col("depth")).alias("path_score"))
-    order = [F.col("path_score").desc(), F.col("message_id").asc()]
-    best = top_k_per_group(rooted.join(leaves, _KEY), ["tree_id"], order, per_tree)
-    members = best.select("tree_id", F.col("message_id").alias("leaf_id"), "path_score", "message_id")
-    for jump in jumps:  # each doubles the stretch of path that is known
-        both = F.explode(F.array_compact(F.array("message_id", "up"))).alias("message_id")
-        longer = members.join(jump, _KEY, "left").select("tree_id", "leaf_id", "path_score", both)
-        members, _ = saved(longer, "reply-trees")
-    return members.join(rooted.select(*_KEY, "depth"), _KEY)
+        members = members.unionByName(found)
+    return members
 
 
 def formatted_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
