@@ -92,6 +92,7 @@ BOUNDED_SINGLE_PARTITION = {
     "top_customers_by_spend": "numbers the ten best rows only",
     "customer_spend_rank": "sums one row per range slice for the rank offsets",
     "user_session_intervals": "sums one row per range slice for the position offsets",
+    "language_growth_gap": "adds up one count of responses per task",
 }
 
 
