@@ -30,6 +30,11 @@ def parse_quotes(lines: DataFrame, text: str = "text") -> DataFrame:
     return lines.select(*quote_fields(text))
 
 
+def parse_quotes_in_place(lines: DataFrame, text: str = "text") -> DataFrame:
+    """The table with each line replaced by its five quote fields; a ``source_file`` column goes too, if there is one."""
+    return lines.select("*", *quote_fields(text)).drop(text, "source_file")
+
+
 def unmatched_lines(lines: DataFrame, text: str = "text") -> DataFrame:
     """Distinct lines with no quote sentence in them, with how often each occurs."""
     return (
@@ -158,6 +163,11 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "transfer_cost")
 
 
+def quotes_in_place_of_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line's quote fields, with the line itself dropped."""
+    return parse_quotes_in_place(read_table(spark, tables_dir, "transfer_cost"))
+
+
 def quote_fields_of_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five quote fields of every line of the quote table."""
     return parse_quotes(_lines(spark, tables_dir))
