@@ -8,6 +8,7 @@ limit), so at most k rows per group and task cross the network.
 rows are range-partitioned and sorted, each slice counts its rows, and a running
 offset per slice (one row per slice) turns local positions into global ones.
 ``dense_rank`` is the position of a value among the distinct values.
+``running_total`` adds up all earlier rows in the same way, slice by slice.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.scratch import checkpoint_root
+from rillet.scratch import checkpoint_root, saved
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -113,3 +114,26 @@ def dense_rank(
         value, F.col("_position").cast("int").alias(rank)
     )
     return df.join(ranks, value, "left")
+
+def running_total(df: DataFrame, order: Sequence[Column], value: str, before: str, total: str) -> DataFrame:
+    """Add ``before``, the sum of ``value`` over all earlier rows, and ``total``, over all rows.
+
+    ``order`` must tell any two rows apart, so that slices come out even and sums are
+    fixed. Rows are range-partitioned and saved; each slice is summed inside one task and
+    moved up by the sum of the slices before it (one row per slice).
+    """
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed, _ = saved(
+        df.repartitionByRange(slices, *order).withColumn("_slice", F.spark_partition_id()), "running-total"
+    )
+    earlier = (Window.unboundedPreceding, -1)
+    sums = placed.groupBy("_slice").agg(F.sum(value).alias("_sum"))
+    offsets = sums.select(
+        "_slice",
+        F.sum("_sum").over(Window.orderBy("_slice").rowsBetween(*earlier)).alias("_offset"),
+        F.sum("_sum").over(Window.partitionBy()).alias(total),
+    )
+    inside = F.sum(value).over(Window.partitionBy("_slice").orderBy(*order).rowsBetween(*earlier))
+    return placed.join(F.broadcast(offsets), "_slice").select(
+        *df.columns, (F.coalesce("_offset", F.lit(0)) + F.coalesce(inside, F.lit(0))).alias(before), total
+    )

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from rillet.functions.dates import quote_week_start
 from rillet.functions.text import QUOTE_FIELDS, dollar_amount, matches_quote, quote_fields
-from rillet.scratch import new_run_folder
+from rillet.operators.routes import cheapest_routes
+from rillet.scratch import new_run_folder, saved
 from rillet.sources.files import read_headerless_csv, read_table, read_text_lines
 from rillet.sources.sinks import write_csv, write_json_lines, write_parquet
 
@@ -77,13 +78,14 @@ def cheapest_vendor_per_lane(quotes: DataFrame) -> DataFrame:
     """Per lane: the lowest dollar cost, the smallest vendor quoting it, its first week.
 
     The smallest (cost, vendor, week) triple is found with one min aggregate, which
-    Spark merges partially on each task before the shuffle.
+    Spark merges partially on each task before the shuffle. Lanes without a dollar cost
+    are dropped after it: a filter on the cost before it would parse every line again.
     """
-    best = F.min(F.struct(F.col("cost_usd").alias("c"), F.col("vendor").alias("v"), F.col("week").alias("w")))
+    offer = F.struct(F.col("cost_usd").alias("c"), F.col("vendor").alias("v"), F.col("week").alias("w"))
     return (
-        quotes.where(F.col("cost_usd").isNotNull())
-        .groupBy("departure_zipcode", "arrival_zipcode")
-        .agg(best.alias("_best"))
+        quotes.groupBy("departure_zipcode", "arrival_zipcode")
+        .agg(F.min(F.when(F.col("cost_usd").isNotNull(), offer)).alias("_best"))
+        .where(F.col("_best").isNotNull())
         .select(
             "departure_zipcode",
             "arrival_zipcode",
@@ -117,14 +119,15 @@ def vendor_quarter_prices(quotes: DataFrame, accuracy: int = 10_000) -> DataFram
     week = F.col("_week")
     quarter = F.format_string("%d-Q%d", F.year(week), F.quarter(week))
     return (
-        quotes.where(F.col("cost_usd").isNotNull())
         # The week is parsed once here, not once per use in the grouping key.
-        .select("vendor", "cost_usd", quote_week_start("week").alias("_week"))
+        quotes.select("vendor", "cost_usd", quote_week_start("week").alias("_week"))
         .groupBy("vendor", F.when(week.isNotNull(), quarter).alias("quarter"))
         .agg(
-            F.count(F.lit(1)).alias("quotes"),
+            F.count("cost_usd").alias("quotes"),
             F.percentile_approx("cost_usd", 0.5, accuracy).alias("median_cost"),
         )
+        # Not before the aggregation, where it would parse every line again.
+        .where(F.col("quotes") > 0)
     )
 
 
@@ -156,6 +159,36 @@ def parse_and_save(
     return spark.read.schema(PARSED_SCHEMA).json(json_folder)
 
 
+def cheapest_lanes(quotes: DataFrame) -> DataFrame:
+    """Lowest dollar cost per lane between two different zip codes, over all weeks and vendors."""
+    return (
+        quotes.where(F.col("departure_zipcode") != F.col("arrival_zipcode"))
+        .groupBy(F.col("departure_zipcode").alias("departure"), F.col("arrival_zipcode").alias("arrival"))
+        .agg(F.min("cost_usd").alias("cost"))
+        .where(F.col("cost").isNotNull())
+    )
+
+
+def routes_from(lanes: DataFrame, origin: str | None = None) -> DataFrame:
+    """The cheapest route from ``origin`` to every zip code it reaches over any number of lanes.
+
+    Without an ``origin``, it is the departure with the most different arrivals, the
+    smallest text on ties. No lanes, no rows.
+    """
+    lanes, _ = saved(lanes, "cheapest-lanes")
+    if origin is None:
+        arrivals = lanes.groupBy("departure").agg(F.count(F.lit(1)).alias("_arrivals"))
+        busiest = arrivals.orderBy(F.col("_arrivals").desc(), "departure").first()
+        origin = busiest["departure"] if busiest else ""
+    return cheapest_routes(lanes, origin).select(
+        F.lit(origin).alias("departure_zipcode"),
+        F.col("node").alias("arrival_zipcode"),
+        "total_cost",
+        "legs",
+        F.col("previous").alias("previous_zipcode"),
+    )
+
+
 # ---- reports over a folder of tables --------------------------------------------
 
 
@@ -173,11 +206,16 @@ def quote_fields_of_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_quotes(_lines(spark, tables_dir))
 
 
-def transfer_cost_unmatched_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count unmatched lines, save them to a quarantine folder, return what was saved."""
+def transfer_cost_unmatched_lines(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """Count unmatched lines, save them to a quarantine folder, return what was saved.
+
+    ``folder`` is a new one for this run unless given.
+    """
     report = unmatched_lines(_lines(spark, tables_dir))
-    folder = new_run_folder(spark, "quote-quarantine")
-    write_parquet(report, folder)
+    folder = folder or new_run_folder(spark, "quote-quarantine")
+    write_parquet(report, folder, mode)
     return spark.read.parquet(folder)
 
 
@@ -233,6 +271,11 @@ def parsed_quotes_json_round_trip(spark: SparkSession, tables_dir: str) -> DataF
     return spark.read.schema(PARSED_SCHEMA).json(folder)
 
 
+def origin_cheapest_routes(spark: SparkSession, tables_dir: str, origin: str | None = None) -> DataFrame:
+    """The cheapest route from one zip code to every other it can reach over quoted lanes."""
+    return routes_from(cheapest_lanes(priced_quotes(_lines(spark, tables_dir))), origin)
+
+
 # ---- DuckDB statements that state the same results, used by the tests ------------
 
 _QUOTE_RE = r"On (\S+) the cost per ton from (\d+) to (\d+) is (\S+) at (.*)"

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators.ranking import dense_rank, numbered_top_k
-from rillet.scratch import checkpoint_root
+from rillet.operators.ranking import dense_rank, numbered_top_k, running_total
+from rillet.scratch import checkpoint_root, saved
 from rillet.sources.files import PURCHASE_LINES_SCHEMA, read_headerless_csv, read_table
 
 
@@ -120,6 +120,62 @@ def read_purchase_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_headerless_csv(spark, path, PURCHASE_LINES_SCHEMA)
 
 
+def bought_together(df: DataFrame, min_share_percent: int = 1) -> DataFrame:
+    """Pairs of frequent items and the number of customers who bought both.
+
+    An item is frequent if at least ``min_share_percent`` of the customers with any item
+    bought it. Baskets are cut to their frequent items before pairs are formed, so the
+    rows of the largest basket are bounded by the number of frequent items, not by the
+    customer's purchase lines.
+    """
+    baskets, _ = saved(
+        df.where(F.col("cust_id").isNotNull() & F.col("item_id").isNotNull()).select("cust_id", "item_id").distinct(),
+        "baskets",
+    )
+    customers = baskets.agg(F.count_distinct("cust_id").alias("_customers"))  # one row
+    frequent = (
+        baskets.groupBy("item_id")
+        .agg(F.count(F.lit(1)).alias("_buyers"))
+        .join(F.broadcast(customers), F.col("_buyers") * 100 >= F.col("_customers") * min_share_percent)
+        .select("item_id")
+    )
+    kept = baskets.join(frequent, "item_id", "left_semi")
+    first = kept.select("cust_id", F.col("item_id").alias("item_a"))
+    second = kept.select("cust_id", F.col("item_id").alias("item_b"))
+    return (
+        first.join(second, "cust_id")
+        .where(F.col("item_a") < F.col("item_b"))
+        .groupBy("item_a", "item_b")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+
+
+def revenue_classes(df: DataFrame) -> DataFrame:
+    """Items in class A, B or C by the share of revenue that better-selling items bring in.
+
+    Class A starts below 80% and B below 95% of all positive revenue. Amounts are rounded
+    to cents first (halves away from zero), so sums and classes are exact; amounts that are
+    NULL, NaN or infinite are left out.
+    """
+    cents = F.col("amount_spent").cast("double").try_cast("decimal(28,2)")
+    revenue = (
+        df.where(F.col("item_id").isNotNull())
+        .select("item_id", cents.alias("_cents"))
+        .where(F.col("_cents").isNotNull())
+        .groupBy("item_id")
+        .agg(F.sum("_cents").cast("decimal(28,2)").alias("revenue"))
+        .withColumn("_earned", F.greatest(F.col("revenue"), F.lit(0).cast("decimal(28,2)")))
+    )
+    order = [F.col("revenue").desc(), F.col("item_id").asc()]
+    before, total = F.col("_before"), F.col("_total")
+    return running_total(revenue, order, "_earned", "_before", "_total").select(
+        "item_id",
+        "revenue",
+        F.when(total > 0, before.cast("double") / total.cast("double")).alias("share_before"),
+        F.when(before * 100 < total * 80, "A").when(before * 100 < total * 95, "B").otherwise("C").alias("revenue_class"),
+    )
+
+
 # ---- reports over a folder of tables --------------------------------------------
 
 
@@ -177,6 +233,16 @@ def customer_spend_median_approx(spark: SparkSession, tables_dir: str) -> DataFr
     return median_spend(_lines(spark, tables_dir))
 
 
+def customer_basket_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of frequently bought items with the number of customers who bought both."""
+    return bought_together(_lines(spark, tables_dir))
+
+
+def item_revenue_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per item and its class A, B or C."""
+    return revenue_classes(_lines(spark, tables_dir))
+
+
 # ---- DuckDB statements that state the same results, used by the tests ------------
 
 TOTAL_SPEND_PER_CUSTOMER_DUCKDB = """
@@ -228,3 +294,28 @@ FROM (SELECT item_id, cust_id, COUNT(*) AS n FROM customer_orders
       WHERE cust_id IS NOT NULL GROUP BY item_id, cust_id) c
 GROUP BY item_id
 """
+
+ITEMS_BOUGHT_TOGETHER_DUCKDB = """
+WITH baskets AS (SELECT DISTINCT cust_id, item_id FROM customer_orders
+                 WHERE cust_id IS NOT NULL AND item_id IS NOT NULL),
+frequent AS (SELECT item_id FROM baskets GROUP BY item_id
+             HAVING 100 * COUNT(*) >= (SELECT COUNT(DISTINCT cust_id) FROM baskets)),
+kept AS (SELECT * FROM baskets WHERE item_id IN (SELECT item_id FROM frequent))
+SELECT a.item_id AS item_a, b.item_id AS item_b, COUNT(*) AS customers
+FROM kept a JOIN kept b ON a.cust_id = b.cust_id AND a.item_id < b.item_id
+GROUP BY a.item_id, b.item_id
+"""
+
+ITEM_REVENUE_CLASSES_DUCKDB = """
+WITH items AS (
+  SELECT item_id, CAST(SUM(CAST(ROUND(CAST(amount_spent AS DOUBLE), 2) AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS revenue
+  FROM customer_orders
+  WHERE item_id IS NOT NULL AND amount_spent IS NOT NULL AND NOT isnan(amount_spent) GROUP BY item_id),
+placed AS (
+  SELECT *, COALESCE(SUM(GREATEST(revenue, 0)) OVER (ORDER BY revenue DESC, item_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier,
+         SUM(GREATEST(revenue, 0)) OVER () AS total FROM items)
+SELECT item_id, revenue, CASE WHEN total > 0 THEN CAST(earlier AS DOUBLE) / CAST(total AS DOUBLE) END AS share_before,
+       CASE WHEN earlier * 100 < total * 80 THEN 'A' WHEN earlier * 100 < total * 95 THEN 'B' ELSE 'C' END AS revenue_class
+FROM placed
+"""

@@ -379,6 +379,86 @@ def monthly_active_by_sql(spark: SparkSession, channels: DataFrame, starts: Data
     return spark.sql(MONTHLY_ACTIVE_USERS_SQL.format(**views))
 
 
+def monthly_growth(channels: DataFrame, starts: DataFrame) -> DataFrame:
+    """Per month: active users, split into new, retained and returned ones, and users lost.
+
+    Each side is reduced to one row per session and user, or session and month, before
+    the join. The window per user runs over one row per active month, the one over
+    months over one row per month.
+    """
+    users = channels.where(F.col("userid").isNotNull()).select("sessionid", "userid").distinct()
+    months = starts.where(F.col("ts").isNotNull()).select("sessionid", month_index("ts").alias("_month")).distinct()
+    month, previous = F.col("_month"), F.col("_previous")
+    per_month = (
+        users.join(months, "sessionid")
+        .select("userid", "_month")
+        .distinct()
+        .withColumn("_previous", F.lag("_month").over(Window.partitionBy("userid").orderBy("_month")))
+        .groupBy("_month")
+        .agg(
+            F.count(F.lit(1)).alias("active_users"),
+            F.count_if(previous.isNull()).alias("new_users"),
+            F.count_if(previous == month - 1).alias("retained_users"),
+            F.count_if(previous < month - 1).alias("returned_users"),
+        )
+    )
+    in_order = Window.orderBy("_month")
+    month_before = F.when(F.lag("_month").over(in_order) == month - 1, F.lag("active_users").over(in_order))
+    return per_month.select(
+        F.format_string("%04d-%02d", F.floor(month / 12), month % 12 + 1).alias("month"),
+        "active_users",
+        "new_users",
+        "retained_users",
+        "returned_users",
+        F.coalesce(month_before - F.col("retained_users"), F.lit(0)).cast("long").alias("churned_users"),
+    )
+
+
+def checked_sessions(channels: DataFrame, starts: DataFrame) -> DataFrame:
+    """One row per session of either table, with the first reason to reject it, if any.
+
+    Both tables meet in one aggregation by session, so repeated rows never multiply.
+    User and channel are NULL when the session has none or its rows disagree.
+    """
+    owner = F.struct("userid", "channel")
+    rows = channels.select("sessionid", owner.alias("_owner")).unionByName(
+        starts.select("sessionid", F.col("ts").alias("_ts")), allowMissingColumns=True
+    )
+    known, agreed = F.col("_first").isNotNull(), F.col("_first").eqNullSafe(F.col("_last"))
+    return (
+        rows.groupBy("sessionid")
+        .agg(F.min("_owner").alias("_first"), F.max("_owner").alias("_last"), F.min("_ts").alias("started_at"))
+        .select(
+            "sessionid",
+            F.when(agreed, F.col("_first.userid")).alias("userid"),
+            F.when(agreed, F.col("_first.channel")).alias("channel"),
+            "started_at",
+            F.when(~known, "unknown_session")
+            .when(~agreed, "conflict")
+            .when(F.col("_first.userid").isNull(), "missing_user")
+            .when(F.col("started_at").isNull(), "missing_start")
+            .alias("reject_reason"),
+        )
+    )
+
+
+def save_checked_sessions(checked: DataFrame, folder: str, mode: str = "errorifexists") -> dict[str, str]:
+    """Write accepted sessions split by start month, and rejected ones with their reason.
+
+    Both tables are written in one pass. Rows are first brought together by month in
+    even parts, so a month becomes a few files of good size, and a busy month several.
+    With ``mode="overwrite"`` a rerun replaces both tables. Returns their paths.
+    """
+    accepted = F.col("reject_reason").isNull()
+    placed = checked.select(
+        "*",
+        F.when(accepted, "accepted").otherwise("rejected").alias("outcome"),
+        F.when(accepted, month_text("started_at")).alias("start_month"),
+    )
+    write_parquet(placed.hint("rebalance", "outcome", "start_month"), folder, mode, ["outcome", "start_month"])
+    return {"accepted": f"{folder}/outcome=accepted", "rejected": f"{folder}/outcome=rejected"}
+
+
 # ---- reports over a folder of tables --------------------------------------------
 
 
@@ -467,11 +547,16 @@ def orphan_session_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame
     return starts.join(channels.select("sessionid"), "sessionid", "left_anti").select("sessionid", "ts")
 
 
-def session_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find conflicting sessions, save them to a quarantine table, return what was saved."""
+def session_conflicts(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """Find conflicting sessions, save them to a quarantine table, return what was saved.
+
+    ``folder`` is a new one for this run unless given.
+    """
     channels, _ = _tables(spark, tables_dir)
-    folder = new_run_folder(spark, "session-conflicts")
-    write_parquet(conflicting_sessions(channels), folder)
+    folder = folder or new_run_folder(spark, "session-conflicts")
+    write_parquet(conflicting_sessions(channels), folder, mode)
     return spark.read.parquet(folder)
 
 
@@ -547,6 +632,25 @@ def user_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity_components(channels)
 
 
+def monthly_user_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active users per month: how many are new, stayed or came back, and how many left."""
+    return monthly_growth(*_tables(spark, tables_dir))
+
+
+def session_table_load(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """Publish one checked row per session and set unusable ones aside; return all that was saved.
+
+    ``folder`` is a new one for this run unless given; ``mode="overwrite"`` makes a rerun
+    replace what an earlier run left there.
+    """
+    checked = checked_sessions(*_tables(spark, tables_dir))
+    folder = folder or new_run_folder(spark, "sessions")
+    save_checked_sessions(checked, folder, mode)
+    return spark.read.schema(checked.schema).parquet(folder).select(checked.columns)
+
+
 # ---- DuckDB statements that state the same results, used by the tests ------------
 
 _JOINED_DUCKDB = """
@@ -685,3 +789,38 @@ p AS (SELECT userid, string_agg(coalesce(channel, '(none)'), ' > ' ORDER BY n) A
       FROM r WHERE n <= 3 GROUP BY userid)
 SELECT path, COUNT(*) AS users FROM p GROUP BY path
 """
+
+USER_GROWTH_PER_MONTH_DUCKDB = """
+WITH active AS (
+  SELECT DISTINCT c.userid, date_trunc('month', s.ts) AS m
+  FROM user_session_channel c JOIN session_timestamp s USING (sessionid)
+  WHERE c.userid IS NOT NULL AND s.ts IS NOT NULL),
+months AS (SELECT DISTINCT m FROM active),
+firsts AS (SELECT userid, min(m) AS first_month FROM active GROUP BY userid),
+here AS (
+  SELECT a.m, COUNT(*) AS active_users, COUNT(*) FILTER (WHERE a.m = f.first_month) AS new_users,
+         COUNT(p.userid) AS retained_users,
+         COUNT(*) FILTER (WHERE a.m > f.first_month AND p.userid IS NULL) AS returned_users
+  FROM active a JOIN firsts f USING (userid)
+  LEFT JOIN active p ON p.userid = a.userid AND p.m = a.m - INTERVAL 1 MONTH
+  GROUP BY a.m),
+gone AS (
+  SELECT p.m + INTERVAL 1 MONTH AS m, COUNT(*) AS churned_users
+  FROM active p LEFT JOIN active a ON a.userid = p.userid AND a.m = p.m + INTERVAL 1 MONTH
+  WHERE a.userid IS NULL GROUP BY p.m)
+SELECT strftime(h.m, '%Y-%m') AS month, active_users, new_users, retained_users, returned_users,
+       COALESCE(churned_users, 0) AS churned_users
+FROM here h LEFT JOIN gone g ON g.m = h.m
+"""
+
+CHECKED_SESSIONS_DUCKDB = """
+WITH owners AS (SELECT DISTINCT sessionid, userid, channel FROM user_session_channel),
+known AS (SELECT sessionid, COUNT(*) AS n, any_value(userid) AS userid, any_value(channel) AS channel
+          FROM owners GROUP BY sessionid),
+started AS (SELECT sessionid, MIN(ts) AS started_at FROM session_timestamp GROUP BY sessionid)
+SELECT sessionid, CASE WHEN n = 1 THEN userid END AS userid, CASE WHEN n = 1 THEN channel END AS channel,
+       started_at,
+       CASE WHEN n IS NULL THEN 'unknown_session' WHEN n > 1 THEN 'conflict'
+            WHEN userid IS NULL THEN 'missing_user' WHEN started_at IS NULL THEN 'missing_start' END AS reject_reason
+FROM known FULL JOIN started USING (sessionid)
+"""

@@ -221,24 +221,35 @@ def _survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "survey_responses")
 
 
-def _ranking_report(spark: SparkSession, tables_dir: str, column: str, purpose: str) -> DataFrame:
+def _ranking_report(
+    spark: SparkSession, tables_dir: str, column: str, purpose: str, folder: str | None, mode: str
+) -> DataFrame:
     arrays = language_arrays(_survey(spark, tables_dir).select(*ANSWER_COLUMNS))
     # The ranking is saved once and both the CSV and the returned rows come from it.
     checkpoint_root(spark)
     ranking = top_mentions(arrays, column).checkpoint()
-    # The folder is new to this run, so replacing it can only replace this run's output.
-    save_ranking(ranking, new_run_folder(spark, purpose), mode="overwrite")
+    save_ranking(ranking, folder or new_run_folder(spark, purpose), mode)
     return ranking.orderBy(*ranking_order(column))
 
 
-def top_languages_used(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 50 most-mentioned languages used, saved as headerless CSV and returned in order."""
-    return _ranking_report(spark, tables_dir, "language_have", "top-languages-used")
+def top_languages_used(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """The 50 most-mentioned languages used, saved as headerless CSV and returned in order.
+
+    ``folder`` is a new one for this run unless given.
+    """
+    return _ranking_report(spark, tables_dir, "language_have", "top-languages-used", folder, mode)
 
 
-def top_languages_wanted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 50 most-mentioned languages wanted, saved as headerless CSV and returned in order."""
-    return _ranking_report(spark, tables_dir, "language_want", "top-languages-wanted")
+def top_languages_wanted(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """The 50 most-mentioned languages wanted, saved as headerless CSV and returned in order.
+
+    ``folder`` is a new one for this run unless given.
+    """
+    return _ranking_report(spark, tables_dir, "language_want", "top-languages-wanted", folder, mode)
 
 
 def language_arrays_of_table(spark: SparkSession, tables_dir: str) -> DataFrame:

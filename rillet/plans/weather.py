@@ -9,7 +9,7 @@ station costs one partial row per task, not its whole share of the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.dates import is_calendar_day, yyyy, yyyymm
@@ -195,6 +195,35 @@ def read_readings_file(spark: SparkSession, path: str) -> DataFrame:
     return read_headerless_csv(spark, path, READINGS_SCHEMA)
 
 
+def daily_series(df: DataFrame, missing: float = -9999.0) -> DataFrame:
+    """Lowest TMIN per station for every day from its first to its last reading.
+
+    Days without a reading lie on the straight line between the readings around them and
+    have ``filled`` set. NULL, NaN and the code ``missing`` are no readings. The window per
+    station runs over one row per day with a reading.
+    """
+    temp = F.col("temperature")
+    usable = _measure(df, "TMIN").where(
+        temp.isNotNull() & ~F.isnan(temp) & (temp != F.lit(missing)) & is_calendar_day("date")
+    )
+    by_day = Window.partitionBy("stationID").orderBy("_day")
+    readings = (
+        usable.groupBy("stationID", "date")
+        .agg(F.min("temperature").cast("double").alias("_reading"))
+        .select("stationID", F.try_to_date(F.col("date").cast("string"), "yyyyMMdd").alias("_day"), "_reading")
+        .select("*", F.lead("_day").over(by_day).alias("_next_day"), F.lead("_reading").over(by_day).alias("_next"))
+    )
+    last_filled = F.coalesce(F.date_sub("_next_day", 1), F.col("_day"))
+    since, between = F.datediff("day", "_day"), F.datediff("_next_day", "_day")
+    on_line = (F.col("_reading") * (between - since) + F.col("_next") * since) / between
+    return readings.select("*", F.explode(F.sequence("_day", last_filled)).alias("day")).select(
+        "stationID",
+        "day",
+        F.when(since == 0, F.col("_reading")).otherwise(on_line).alias("min_temp"),
+        (since > 0).alias("filled"),
+    )
+
+
 # ---- the SQL form --------------------------------------------------------------
 
 LOWEST_TMIN_SQL = """
@@ -309,14 +338,24 @@ def tmin_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def weather_reading_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label every reading, save accepted and quarantined rows, return what was saved."""
+def weather_reading_validation(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """Label every reading, save accepted and quarantined rows, return what was saved.
+
+    ``folder`` is a new one for this run unless given.
+    """
     labelled = label_rejects(_weather(spark, tables_dir))
-    folder = new_run_folder(spark, "weather-validation")
-    save_validated(labelled, folder)
+    folder = folder or new_run_folder(spark, "weather-validation")
+    save_validated(labelled, folder, mode)
     return spark.read.parquet(folder).select(*READING_COLUMNS, "reject_reason")
 
 
+def station_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free daily series of the lowest temperature per station."""
+    return daily_series(_weather(spark, tables_dir))
+
+
 # ---- DuckDB statements that state the same results, used by the tests ------------
 
 LOWEST_TMIN_PER_STATION_DUCKDB = """
@@ -404,3 +443,19 @@ GROUP BY ALL
 FIRST_FOUR_READING_FIELDS_DUCKDB = """
 SELECT stationID, date, measure_type, temperature FROM weather
 """
+
+DAILY_TMIN_SERIES_DUCKDB = """
+WITH readings AS (
+  SELECT stationID, try_strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE AS d, MIN(CAST(temperature AS DOUBLE)) AS t
+  FROM weather
+  WHERE measure_type = 'TMIN' AND date BETWEEN 10000101 AND 99991231 AND temperature IS NOT NULL
+    AND NOT isnan(temperature) AND temperature <> -9999
+  GROUP BY ALL HAVING d IS NOT NULL),
+spans AS (SELECT *, LEAD(d) OVER w AS next_d, LEAD(t) OVER w AS next_t
+          FROM readings WINDOW w AS (PARTITION BY stationID ORDER BY d)),
+days AS (SELECT *, unnest(range(COALESCE(next_d - d, 1))) AS since FROM spans)
+SELECT stationID, d + CAST(since AS INTEGER) AS day,
+       CASE WHEN since = 0 THEN t ELSE (t * (next_d - d - since) + next_t * since) / (next_d - d) END AS min_temp,
+       since > 0 AS filled
+FROM days
+"""

@@ -19,6 +19,7 @@ CASES = [
     (weather.station_daily_range, weather.DAILY_TEMPERATURE_RANGE_DUCKDB),
     (weather.station_reading_gaps, weather.READING_COVERAGE_DUCKDB),
     (weather.station_first_frost, weather.FROST_SEASON_BOUNDS_DUCKDB),
+    (weather.station_daily_series, weather.DAILY_TMIN_SERIES_DUCKDB),
     (orders.customer_spend_stats, orders.SPEND_STATS_PER_CUSTOMER_DUCKDB),
     (orders.customer_spend_stats_sql, orders.SPEND_STATS_PER_CUSTOMER_DUCKDB),
     (orders.top_customers_by_spend, orders.TEN_LARGEST_SPENDERS_DUCKDB),
@@ -26,6 +27,8 @@ CASES = [
     (orders.item_total_revenue, orders.ITEM_LINES_AND_REVENUE_DUCKDB),
     (orders.customer_distinct_items, orders.DISTINCT_ITEMS_PER_CUSTOMER_DUCKDB),
     (orders.item_repeat_buyers, orders.REPEAT_BUYERS_PER_ITEM_DUCKDB),
+    (orders.customer_basket_affinity, orders.ITEMS_BOUGHT_TOGETHER_DUCKDB),
+    (orders.item_revenue_classes, orders.ITEM_REVENUE_CLASSES_DUCKDB),
     (freight.transfer_cost_unmatched_lines, freight.UNMATCHED_LINE_COUNTS_DUCKDB),
     (freight.transfer_cost_amounts, freight.QUOTES_WITH_DOLLAR_COST_DUCKDB),
     (freight.lane_cost_summary, freight.LANE_COST_RANGE_DUCKDB),
@@ -64,6 +67,8 @@ CASES = [
     (sessions.monthly_retention_cohorts, sessions.RETENTION_BY_COHORT_DUCKDB),
     (sessions.user_first_touch_channel, sessions.FIRST_TOUCH_DUCKDB),
     (sessions.user_activity_summary, sessions.ACTIVITY_PER_USER_DUCKDB),
+    (sessions.monthly_user_growth, sessions.USER_GROWTH_PER_MONTH_DUCKDB),
+    (sessions.session_table_load, sessions.CHECKED_SESSIONS_DUCKDB),
 ]
 
 
