@@ -113,7 +113,10 @@ def dense_rank(
     ranks = global_positions(distinct_values, [key], "_position", slices).select(
         value, F.col("_position").cast("int").alias(rank)
     )
-    return df.join(ranks, value, "left")
+    # Rows without a value stay out of the join, where they would all meet in one task.
+    ranked = df.join(ranks, value)
+    unranked = df.where(F.col(value).isNull()).withColumn(rank, F.lit(None).cast("int"))
+    return ranked.unionByName(unranked)
 
 def running_total(df: DataFrame, order: Sequence[Column], value: str, before: str, total: str) -> DataFrame:
     """Add ``before``, the sum of ``value`` over all earlier rows, and ``total``, over all rows.
