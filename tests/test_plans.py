@@ -93,6 +93,9 @@ BOUNDED_SINGLE_PARTITION = {
     "customer_spend_rank": "sums one row per range slice for the rank offsets",
     "user_session_intervals": "sums one row per range slice for the position offsets",
     "language_growth_gap": "adds up one count of responses per task",
+    "customer_basket_affinity": "adds up one count of customers per task",
+    "item_revenue_classes": "sums one row per range slice for the running total",
+    "monthly_user_growth": "compares each month with the one before, one row per month",
 }
 
 
