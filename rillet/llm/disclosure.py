@@ -95,7 +95,7 @@ def _judged(rows: DataFrame) -> DataFrame:
     near = found.select("row", F.inline("near"))
     shown = near.select("row", "entity", "word").distinct()
     pairs = shown.groupBy("entity", "word").agg(F.count("*").alias("together"))
-    words = pairs.groupBy("word").agg(F.sum("together").alias("of_word"))
+    words = shown.select("row", "word").distinct().groupBy("word").agg(F.count("*").alias("of_word"))
     entities = found.select("row", F.explode("near.entity").alias("entity")).distinct().groupBy("entity").agg(
         F.count("*").alias("of_entity")
     )

@@ -220,6 +220,15 @@ def test_disclosing_words_are_marked(spark):
     assert clean[0] == "write to <WORD> at <EMAIL> now 0" and clean[9] == "write to someone at <EMAIL> now" and clean[-1] is None
 
 
+def test_names_beside_several_entities_are_marked(spark):
+    """The contact blocks are made up for this test."""
+    texts = ["Grimbald, g@mail.example, +1 (555) 010-7788, 10.1.2.3"] * 4
+    texts += [f"someone, u{i}@mail.example" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r["text"] for r in disclosure.sanitised(docs).orderBy("doc_id").collect()]
+    assert clean[0] == "<WORD>, <EMAIL>, <PHONE>, <IP>" and clean[9] == "someone, <EMAIL>"
+
+
 def test_emails_match_the_plain_pattern():
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     rng = random.Random(9)
