@@ -1,15 +1,16 @@
-"""Find personal data in texts, and the words nearby that give it away.
+"""Find personal data in texts, and the words of the same documents that give it away.
 
 Patterns find the protected entities: mail addresses, IP addresses, card and phone numbers.
-A name or nickname beside them can reveal the same person, so the corpus is asked how
-strongly: if documents that show a word near protected entities mostly show the same
-entity, the word discloses it. Its information about the entity, in bits, decides whether
-the word is generalised or removed.
+A name or nickname in the same document can reveal the same person, so the corpus is asked
+how strongly: if most of all documents that show a word also show the same entity, the word
+discloses it. Its information about the entity, in bits, decides whether the word is
+generalised or removed.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,14 +22,14 @@ from rillet.llm.spans import SPAN, count_of, spans_text, with_added_spans
 from rillet.scratch import saved
 
 KINDS = ("email", "ip", "card", "phone", "generalise", "remove")
-#: Words are judged within so many characters before and after an entity.
-NEAR_CHARS = 60
 #: Documents that must show word and entity together.
 MIN_DOCUMENTS = 3
 #: Least share of a word's documents that show the entity.
 MIN_SHARE = 0.5
 #: Bits that a word must tell about an entity to be generalised, and to be removed.
 GENERALISE_BITS, REMOVE_BITS = 4.0, 8.0
+#: Distinct words that a task counts before it passes the counts on.
+COUNTED_WORDS = 500_000
 #: What stands for a span in a sanitised text.
 LABELS = ("<EMAIL>", "<IP>", "<CARD>", "<PHONE>", "<WORD>", "")
 
@@ -36,7 +37,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\W\d_]{3,}")
+_WORD = re.compile(r"[^\W\d_]+")
 _NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
 
 
@@ -79,7 +80,8 @@ def entities_in(text: str) -> list[tuple[int, int, int]]:
 def disclosing_spans(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``base`` (protected entities) and ``spans`` (with disclosing words) for every row.
 
-    A word counts once per document and entity. NULL text counts as empty; repeated rows
+    A word counts once per document, and is marked wherever it stands in documents that show
+    the entity. NULL text counts as empty; repeated rows
     stay and count as documents; other columns are ignored; an empty table gives no rows.
     """
     return _judged(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")).drop("row")
@@ -87,59 +89,124 @@ def disclosing_spans(docs: DataFrame) -> DataFrame:
 
 def _judged(rows: DataFrame) -> DataFrame:
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    schema = (
-        f"row long, doc_id {id_type}, base array<{SPAN}>, "
-        "near array<struct<entity:long,word:long,start:long,end:long>>"
+    schema = f"row long, doc_id {id_type}, text string, base array<{SPAN}>, entities array<long>"
+    found, _ = saved(rows.select("row", "doc_id", "text").mapInArrow(_entities, schema), "entities")
+    total = F.broadcast(found.agg(F.count("*").alias("total")))  # one row
+    shown = found.select("row", F.explode("entities").alias("entity"))
+    # Entities of the same documents are judged as one group; a share is 1 at most, so very common ones tell too little.
+    entities = (
+        shown.groupBy("entity")
+        .agg(F.count("*").alias("of_entity"), F.bit_xor(F.xxhash64("row")).alias("group"))
+        .where(F.col("of_entity") >= MIN_DOCUMENTS)
+        .join(total)
+        .where(F.log2(F.col("total") / F.col("of_entity")) >= GENERALISE_BITS)
     )
-    found, _ = saved(rows.select("row", "doc_id", "text").mapInArrow(_contexts, schema), "entities")
-    near = found.select("row", F.inline("near"))
-    shown = near.select("row", "entity", "word").distinct()
-    pairs = shown.groupBy("entity", "word").agg(F.count("*").alias("together"))
-    words = shown.select("row", "word").distinct().groupBy("word").agg(F.count("*").alias("of_word"))
-    entities = found.select("row", F.explode("near.entity").alias("entity")).distinct().groupBy("entity").agg(
-        F.count("*").alias("of_entity")
+    groups = shown.join(entities, "entity").groupBy("row").agg(
+        F.collect_set(F.struct("group", "of_entity")).alias("groups")
+    )
+    each = (
+        found.where(F.col("text").isNotNull())
+        .select("row", "text", "base")
+        .join(groups, "row")
+        .mapInArrow(
+            _words,
+            "row long, groups array<struct<group:long,of_entity:long>>, "
+            "words array<struct<word:long,places:array<struct<start:long,end:long>>>>",
+        )
+        .select("row", "groups", F.inline("words"))
+        .select("row", "word", "places", F.inline("groups"))
+    )
+    pairs = each.groupBy("group", "of_entity", "word").agg(F.count("*").alias("together"))
+    words = rows.select("text").mapInArrow(_word_counts, "word long, documents long").groupBy("word").agg(
+        F.sum("documents").alias("of_word")
     )
-    total = entities.agg(F.sum("of_entity").alias("total"))
     share = F.col("together") / F.col("of_word")
     bits = F.log2(share * F.col("total") / F.col("of_entity"))
     disclosing = (
         pairs.where(F.col("together") >= MIN_DOCUMENTS)
         .join(words, "word")
         .where(share >= MIN_SHARE)
-        .join(entities, "entity")
-        .join(F.broadcast(total))  # one row
+        .join(total)
         .where(bits >= GENERALISE_BITS)
-        .select("entity", "word", F.when(bits >= REMOVE_BITS, 5).otherwise(4).alias("kind"))
+        .select("group", "of_entity", "word", F.when(bits >= REMOVE_BITS, 5).otherwise(4).alias("kind"))
     )
     span = F.struct("kind", "start", "end").alias("span")
-    added = near.join(disclosing, ["entity", "word"]).groupBy("row", "start", "end").agg(F.max("kind").alias("kind"))
-    return with_added_spans(found, added.select("row", span)).select("row", "doc_id", "base", "spans")
+    added = (
+        each.join(disclosing, ["group", "of_entity", "word"])
+        .select("row", "kind", F.inline("places"))
+        .groupBy("row", "start", "end")
+        .agg(F.max("kind").alias("kind"))
+    )
+    return with_added_spans(found.select("row", "doc_id", "base"), added.select("row", span))
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's entities; only texts that have some are kept."""
     span = pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())])
-    word_at = pa.struct([("entity", pa.int64()), ("word", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
     for batch in batches:
-        base, near = [], []
+        texts, base, entities = [], [], []
         for text in batch.column("text").to_pylist():
-            text = text or ""
-            found = entities_in(text)
+            found = entities_in(text or "")
+            texts.append(text if found else None)
             base.append([{"kind": k, "start": s, "end": e} for k, s, e in found])
-            near.append([word for entity in found for word in _words_near(text, *entity, found)])
+            entities.append(list({_hash(f"{k}:{text[s:e].lower()}") for k, s, e in found}))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("row"), batch.column("doc_id"), pa.array(base, pa.list_(span)), pa.array(near, pa.list_(word_at))],
-            names=["row", "doc_id", "base", "near"],
+            [
+                batch.column("row"),
+                batch.column("doc_id"),
+                pa.array(texts, pa.string()),
+                pa.array(base, pa.list_(span)),
+                pa.array(entities, pa.list_(pa.int64())),
+            ],
+            names=["row", "doc_id", "text", "base", "entities"],
         )
 
 
-def _words_near(text: str, kind: int, start: int, end: int, found: list) -> Iterator[dict]:
-    entity = _hash(f"{kind}:{text[start:end].lower()}")
-    for a, b in ((max(0, start - NEAR_CHARS), start), (end, end + NEAR_CHARS)):
-        inside = [(s, e) for _, s, e in found if s < b and e > a]
-        for m in _WORD.finditer(text, a, min(b, len(text))):
-            whole = (m.start() > a or not a or not text[a - 1].isalpha()) and not text[m.end() : m.end() + 1].isalpha()
-            if whole and not any(s < m.end() and e > m.start() for s, e in inside):
-                yield {"entity": entity, "word": _hash(m[0].lower()), "start": m.start(), "end": m.end()}
+def _without(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text with blanks for the spans, so that all else keeps its place."""
+    out, done = [], 0
+    for start, end in sorted(spans):
+        if end > done:
+            start = max(start, done)
+            out += [text[done:start], " " * (end - start)]
+            done = end
+    return "".join(out) + text[done:]
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places of each word outside entities."""
+    place = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+    word_at = pa.struct([("word", pa.int64()), ("places", pa.list_(place))])
+    for batch in batches:
+        words = []
+        for text, base in zip(batch.column("text").to_pylist(), batch.column("base").to_pylist()):
+            places = defaultdict(list)
+            for m in _WORD.finditer(_without(text, [(span["start"], span["end"]) for span in base])):
+                places[m[0].lower()].append({"start": m.start(), "end": m.end()})
+            words.append([{"word": _hash(word), "places": own} for word, own in places.items()])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("row"), batch.column("groups"), pa.array(words, pa.list_(word_at))],
+            names=["row", "groups", "words"],
+        )
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word stands outside entities, added up before they leave the task."""
+    counts = Counter()
+
+    def counted() -> pa.RecordBatch:
+        words = pa.array(map(_hash, counts), pa.int64())
+        return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], names=["word", "documents"])
+
+    for batch in batches:
+        for text in batch.column("text").to_pylist():
+            text = text or ""
+            found = [(start, end) for _, start, end in entities_in(text)]
+            counts.update({word.lower() for word in set(_WORD.findall(_without(text, found)))})
+            if len(counts) >= COUNTED_WORDS:
+                yield counted()
+                counts.clear()
+    yield counted()
 
 
 def _hash(value: str) -> int:
@@ -173,7 +240,7 @@ def _replaced(text: str | None, spans: list[dict]) -> str | None:
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Personal data in every document, with the words nearby that disclose it."""
+    """Personal data in every document, with its words that disclose it."""
     found = disclosing_spans(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     return found.select(
         "doc_id",

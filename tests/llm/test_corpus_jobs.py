@@ -229,6 +229,17 @@ def test_names_beside_several_entities_are_marked(spark):
     assert clean[0] == "<WORD>, <EMAIL>, <PHONE>, <IP>" and clean[9] == "someone, <EMAIL>"
 
 
+def test_disclosing_words_count_in_whole_documents(spark):
+    """Names and addresses are made up for this test."""
+    far = " and so on" * 20
+    texts = [f"Bo Grimbald wrote.{far} Mail g@mail.example, says Grimbald, on paper"] * 4
+    texts += [f"someone wrote.{far} Mail u{i}@mail.example" for i in range(200)] + ["on paper"] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    clean = {r["doc_id"]: r["text"] for r in disclosure.sanitised(docs).collect()}
+    assert clean[0] == f"<WORD> <WORD> wrote.{far} Mail <EMAIL>, <WORD> <WORD>, on paper"
+    assert clean[9] == f"someone wrote.{far} Mail <EMAIL>" and clean[210] == "on paper"
+
+
 def test_emails_match_the_plain_pattern():
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     rng = random.Random(9)
