@@ -1,9 +1,10 @@
-"""Find test items that leaked into documents, also with a few characters changed.
+"""Find test items that leaked into documents, also with a word or two changed.
 
-Pigeonhole matching: an item of which up to ``k`` characters may differ is cut into
-``k + 1`` pieces, so at least one piece must occur unchanged. One automaton finds the
-pieces of all items in a single pass over a text; around each hit, Myers' bit-parallel
-algorithm measures the edit distance of the whole item.
+Pigeonhole matching: an item of which up to ``k`` characters may differ is cut into more
+than ``k`` pieces, in pairs, so at least one pair has one change at most and one of its
+pieces occurs unchanged. One automaton finds the pieces of all items in a single pass over
+a text; where the other piece of the pair stands beside a hit, Myers' bit-parallel algorithm
+measures the edit distance of the whole item.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-#: Share of an item's characters that may be inserted, deleted or replaced.
-MAX_ERROR_RATE = 0.05
+#: Share of an item's characters that may be inserted, deleted or replaced; covers two other words in most items.
+MAX_ERROR_RATE = 0.14
 #: Items are searched in blocks of this many characters: one pass over the documents each.
 BLOCK_CHARS = 2_000_000
 
@@ -61,15 +62,19 @@ class ItemSearch:
 
     def __init__(self, items: list[tuple[object, str]], max_error_rate: float = MAX_ERROR_RATE):
         self.items = []
-        pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
+        pieces: dict[str, list[tuple[int, int, str, str]]] = defaultdict(list)
         for item_id, text in items:
             text = normalised(text)
             if not text:
                 continue
             errors = int(len(text) * max_error_rate)
-            cuts = [len(text) * i // (errors + 1) for i in range(errors + 2)]
-            for start, end in zip(cuts, cuts[1:]):
-                pieces[text[start:end]].append((len(self.items), start))
+            paired = 0 < errors <= len(text) - 2
+            count = (errors + 2) // 2 * 2 if paired else errors + 1
+            cuts = [len(text) * i // count for i in range(count + 1)]
+            for i, (start, end) in enumerate(zip(cuts, cuts[1:])):
+                after = text[end : cuts[i + 2]] if paired and i % 2 == 0 else ""
+                before = text[cuts[i - 1] : start][::-1] if paired and i % 2 else ""
+                pieces[text[start:end]].append((len(self.items), start, after, before))
             self.items.append((item_id, text, errors))
         self.automaton = ahocorasick.Automaton()
         for piece, owners in pieces.items():
@@ -82,10 +87,13 @@ class ItemSearch:
         if not self.items:
             return
         text = normalised(text)
+        backwards = text[::-1]
         begins = defaultdict(set)
-        for end, (length, owners) in self.automaton.iter(text):
-            for item, offset in owners:
-                begins[item].add(end + 1 - length - offset)
+        for last, (length, owners) in self.automaton.iter(text):
+            end = last + 1
+            for item, offset, after, before in owners:
+                if _stands_at(after, text, end) if after else _stands_at(before, backwards, len(text) - end + length):
+                    begins[item].add(end - length - offset)
         for item, starts in begins.items():
             item_id, wanted, errors = self.items[item]
             best = None
@@ -97,6 +105,18 @@ class ItemSearch:
                 yield item_id, best[0], max(best[1] - len(wanted), 0), best[1]
 
 
+def _stands_at(piece: str, text: str, at: int) -> bool:
+    """Whether the text goes on with the piece, of which one character may be inserted, deleted or replaced."""
+    if text.startswith(piece, at):
+        return True
+    same = 0
+    while text[at : at + 1] == piece[same]:
+        same += 1
+        at += 1
+    rest = piece[same + 1 :]
+    return text.startswith(rest, at) or text.startswith(rest, at + 1) or text.startswith(piece[same:], at + 1)
+
+
 def _windows(starts: list[int], length: int, errors: int) -> Iterator[tuple[int, int]]:
     """Spans to search around aligned piece hits; overlapping ones are one span."""
     begin, end = starts[0] - errors, starts[0] + length + errors

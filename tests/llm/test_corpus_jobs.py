@@ -140,15 +140,33 @@ def test_edit_distance_of_best_match():
         assert (found[0] if found else len(item)) == want
 
 
+def test_search_misses_no_match_within_the_budget():
+    rng = random.Random(12)
+    hits = 0
+    for _ in range(3000):
+        item = "".join(rng.choices("abcd", k=rng.randint(1, 40)))
+        changed = list(item)
+        for _ in range(rng.randint(0, 8)):
+            at = rng.randrange(len(changed) + 1)
+            changed[at : at + rng.randint(0, 1)] = rng.choices("abcd", k=rng.randint(0, 1))
+        text = "".join(["xy", *changed, "zx"][rng.randint(0, 1) : rng.choice([None, -1])])
+        rate = rng.choice([0, 0.1, 0.2, 0.5])
+        want = benchmark_leaks.best_match(item, text, int(len(item) * rate))
+        found = list(benchmark_leaks.ItemSearch([(1, item)], rate).matches(text))
+        assert [m[1] for m in found] == ([want[0]] if want else [])
+        hits += bool(want)
+    assert 500 < hits < 2900
+
+
 def test_changed_items_are_found_and_clean_documents_stay(spark, odd, none):
     item = "Which of these seven rivers runs north through three countries before it meets the sea, and where does it begin?"
     changed = item.replace("seven", "sevn").replace("north", "North  ").replace("meets", "reaches")[:-1]
     docs = spark.createDataFrame([(1, f"So: {changed} Well."), (2, "Rivers run to the sea."), (3, None)], "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (8, None), (9, "")], "item_id long, text string")
-    assert [(r["doc_id"], r["item_id"]) for r in benchmark_leaks.leaked_items(docs, items).collect()] == []
-    found = benchmark_leaks.leaked_items(docs, items, max_error_rate=0.1).collect()
+    assert benchmark_leaks.leaked_items(docs, items, max_error_rate=0.05).collect() == []
+    found = benchmark_leaks.leaked_items(docs, items).collect()
     assert [(r["doc_id"], r["item_id"]) for r in found] == [(1, 7)] and 0 < found[0]["distance"] <= 11
-    assert sorted(r["doc_id"] for r in benchmark_leaks.without_leaks(docs, items, 0.1).collect()) == [2, 3]
+    assert sorted(r["doc_id"] for r in benchmark_leaks.without_leaks(docs, items).collect()) == [2, 3]
     assert benchmark_leaks.without_leaks(odd, items).count() == len(ODD)
     assert benchmark_leaks.leaked_items(none, items).collect() == []
     assert benchmark_leaks.leaked_items(docs, items.limit(0)).collect() == []
