@@ -37,6 +37,8 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _SILENT = frozenset("head script style noscript template svg iframe object select textarea button title".split())
 #: Elements whose content is raw text up to their end tag.
 _RAW = frozenset("script style textarea title noscript iframe".split())
+#: Start tags that leave an open head open; all others, and text, end it.
+_IN_HEAD = frozenset("html base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that don't interrupt a line of text.
 _INLINE = frozenset(
     "a abbr b bdi bdo br cite code data dfn em font i img kbd label mark q s samp small span strike strong sub sup "
@@ -108,10 +110,16 @@ def parse(page: str | None) -> list[Node]:
             if nodes[open_nodes[i]].tag in scopes:
                 return
 
+    def end_head() -> None:
+        if nodes[open_nodes[-1]].tag == "head":
+            open_nodes.pop()
+
     while at < len(page):
         mark = _MARKUP.search(page, at)
         text = page[at : mark.start()] if mark else page[at:]
         if text:
+            if text.strip():
+                end_head()
             nodes[open_nodes[-1]].parts.append(html.unescape(text))
         if not mark:
             break
@@ -122,6 +130,8 @@ def parse(page: str | None) -> list[Node]:
         if mark[1]:
             close(tag)
             continue
+        if tag not in _IN_HEAD:
+            end_head()
         if tag in ("html", "body"):
             continue
         if tag in _ENDS_PARAGRAPH:

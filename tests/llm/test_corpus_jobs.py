@@ -298,6 +298,13 @@ def test_main_text_of_other_layouts(spark):
         assert texts[i] == "\n".join([own[0], *(f"{x} & more" for x in own[1:])])
 
 
+def test_head_without_end_tag_keeps_the_article():
+    head = "<html><head><meta charset=utf-8><title>A title</title><style>p {}</style>\n"
+    for rest in ("<body><p>Some text</p>", "<p>Some text</p>", "Some text", "</head><body><p>Some text</p>"):
+        nodes = page_text.parse(head + rest)
+        assert page_text.blocks_of(nodes, page_text.decode(nodes, np.ones(len(nodes)))) == "Some text"
+
+
 def test_digest_of_conversations(spark):
     rows = [(1, 1, "assistant", "b"), (1, 0, "user", None), (2, None, None, "x")]
     stored = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
