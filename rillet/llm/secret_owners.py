@@ -1,8 +1,8 @@
 """Find secrets in texts, and tell live-looking credentials from widely copied examples.
 
-Patterns find candidates; the corpus judges them. A key that many owners hold is an example
-out of some manual, while one that stays with an owner or two, in however many
-repositories, looks like a credential in use. Only the candidates' hashes are counted.
+Patterns find candidates; the corpus judges them. A key that many owners hold, or that one
+owner has in very many repositories, is an example out of some manual, while one that stays
+with an owner or two in some repositories looks like a credential in use. Only the candidates' hashes are counted.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ KINDS = ("assign", "access", "hex", "live")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 #: A value that so many owners hold is an example.
 EXAMPLE_OWNERS = 3
+#: A value in so many repositories is an example, whoever owns them.
+EXAMPLE_REPOSITORIES = 50
 #: Bits of entropy per character that a live-looking value has at least.
 MIN_ENTROPY = 2.5
 
@@ -53,12 +55,17 @@ def looks_random(value: str) -> bool:
 
 
 def secret_spans(
-    docs: DataFrame, repository_col: str, owner_col: str, example_owners: int = EXAMPLE_OWNERS
+    docs: DataFrame,
+    repository_col: str,
+    owner_col: str,
+    example_owners: int = EXAMPLE_OWNERS,
+    example_repositories: int = EXAMPLE_REPOSITORIES,
 ) -> DataFrame:
     """``doc_id``, ``base`` (spans by pattern) and ``spans`` (with live-looking values) for every row.
 
     Each value counts once per repository and owner; NULLs count as one repository or
-    owner of their own. Copies inside one owner's documents leave a value live-looking.
+    owner of their own. Copies in fewer than ``example_repositories`` of one owner leave a
+    value live-looking.
     NULL text counts as empty; repeated rows stay; an empty table gives no rows.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -84,7 +91,7 @@ def secret_spans(
         .agg(F.count("*").alias("repositories"))
         .groupBy("value")
         .agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-        .where(F.col("owners") < example_owners)
+        .where((F.col("owners") < example_owners) & (F.col("repositories") < example_repositories))
     )
     return with_added_spans(found, each.join(live, "value").select("row", "span")).select("doc_id", "base", "spans")
 

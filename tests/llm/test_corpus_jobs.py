@@ -273,6 +273,14 @@ def test_widely_copied_keys_are_examples(spark):
     assert {r["doc_id"]: len(r["spans"]) - len(r["base"]) for r in found.collect()} == {0: 0, 1: 0, 2: 0, 3: 0, 9: 1, 10: 1, 11: 1}
 
 
+def test_keys_in_very_many_repositories_are_examples(spark):
+    """The keys are made up for this test."""
+    example, live = "AKIA" + "Q7ZX2M4N8B1V5C9L", "AKIA" + "P3RT6Y1U9K4J7H2G"
+    rows = [(i, f"key {example if i < 50 else live}", "one") for i in range(60)]
+    found = secret_owners.secret_spans(spark.createDataFrame(rows, "doc_id long, text string, source string"), "doc_id", "source")
+    assert {r["doc_id"] for r in found.collect() if len(r["spans"]) > len(r["base"])} == set(range(50, 60))
+
+
 def test_languages_of_unseen_texts():
     english, german = "the house of the river with an old green bridge", "das alte haus der grünen brücke über den fluss"
     rng = random.Random(3)
