@@ -27,8 +27,8 @@ NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 EXAMPLE_OWNERS = 3
 #: A value in so many repositories is an example, whoever owns them.
 EXAMPLE_REPOSITORIES = 50
-#: Bits of entropy per character that a live-looking value has at least.
-MIN_ENTROPY = 2.5
+#: Least entropy of a live-looking value, as a share of what its length allows, or 16 characters if it is longer.
+MIN_ENTROPY = 0.6
 
 _EITHER_CASE = "".join(f"[{c.upper()}{c}]" if c.isalpha() else c for c in "password|passwd|secret|token|api_?key")
 _ASSIGN = re.compile(rf"""({_EITHER_CASE})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -51,7 +51,8 @@ def secrets_in(text: str) -> list[tuple[int, int, int, int, int]]:
 
 def looks_random(value: str) -> bool:
     counts = Counter(value).values()
-    return -sum(n / len(value) * math.log2(n / len(value)) for n in counts) >= MIN_ENTROPY
+    entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in counts)
+    return entropy >= MIN_ENTROPY * math.log2(min(len(value), 16))
 
 
 def secret_spans(

@@ -281,6 +281,12 @@ def test_keys_in_very_many_repositories_are_examples(spark):
     assert {r["doc_id"] for r in found.collect() if len(r["spans"]) > len(r["base"])} == set(range(50, 60))
 
 
+def test_short_passwords_can_look_live():
+    """The passwords are made up for this test."""
+    assert all(map(secret_owners.looks_random, ["kitty7", "aabbcc", "x9x4p2", "0123456789abcdef" * 40]))
+    assert not any(map(secret_owners.looks_random, ["xxxxxx", "ababab", "x" * 30 + "yz"]))
+
+
 def test_languages_of_unseen_texts():
     english, german = "the house of the river with an old green bridge", "das alte haus der grünen brücke über den fluss"
     rng = random.Random(3)
