@@ -2,28 +2,37 @@
 
 Pigeonhole matching: an item of which up to ``k`` characters may differ is cut into more
 than ``k`` pieces, in pairs, so at least one pair has one change at most and one of its
-pieces occurs unchanged. One automaton finds the pieces of all items in a single pass over
-a text; where the other piece of the pair stands beside a hit, Myers' bit-parallel algorithm
-measures the edit distance of the whole item.
+pieces occurs unchanged. That holds wherever the cuts are, so they are chosen to make the
+pieces as rare in the documents as a sample can tell. One automaton finds the pieces of all
+items in a single pass over a text; where the other piece of the pair stands beside a hit,
+Myers' bit-parallel algorithm measures the edit distance of the whole item.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from rillet.llm.batches import with_column
+
 #: Share of an item's characters that may be inserted, deleted or replaced; covers two other words in most items.
 MAX_ERROR_RATE = 0.14
 #: Items are searched in blocks of this many characters: one pass over the documents each.
 BLOCK_CHARS = 2_000_000
 
+#: The rarity of pieces is judged by so many characters, of so many documents at most. This changes the speed only.
+SAMPLE_CHARS, SAMPLE_DOCS = 300_000, 1_000
+#: Characters of the sequences that are counted for it, and of a piece at least and at most.
+GRAM, SHORTEST, LONGEST = 5, 4, 20
+
 _HITS = "item_id {item}, distance int, match_start long, match_end long"
 
 
@@ -57,20 +66,63 @@ def best_match(item: str, text: str, max_distance: int) -> tuple[int, int] | Non
     return best
 
 
+def gram_counts(texts: Iterable[str | None], most: int = SAMPLE_CHARS) -> Counter:
+    """How often each sequence of ``GRAM`` characters, and of one less, occurs in the first ``most`` characters."""
+    counts: Counter = Counter()
+    for text in texts:
+        text = normalised(text)[:most]
+        for size in (GRAM - 1, GRAM):
+            counts.update(text[i : i + size] for i in range(len(text) - size + 1))
+        most -= len(text)
+        if most <= 0:
+            break
+    return counts
+
+
+def piece_cuts(text: str, max_error_rate: float, grams: Counter | None = None) -> list[int]:
+    """Where to cut a normalised text into pieces: so that they occur least often by ``grams``, or evenly."""
+    length = len(text)
+    errors = int(length * max_error_rate)
+    count = (errors + 2) // 2 * 2 if 0 < errors <= length - 2 else errors + 1
+    if not grams or length < SHORTEST * count or length > LONGEST * count:
+        return [length * i // count for i in range(count + 1)]
+    # The chance of each character after those before it gives the expected count of any piece.
+    first = np.log([grams[text[i : i + GRAM - 1]] + 0.1 for i in range(length)])
+    ratios = [(grams[text[i : i + GRAM]] + 0.1) / (grams[text[i : i + GRAM - 1]] + 1) for i in range(length)]
+    chain = np.concatenate([[0], np.cumsum(np.log(ratios))])
+    costs = {}
+    for size in range(SHORTEST, LONGEST + 1):
+        starts = np.arange(length - size + 1)
+        costs[size] = np.exp(first[starts] + chain[starts + size - GRAM + 1] - chain[starts])
+    least, sizes = np.full(length + 1, np.inf), []
+    least[0] = 0
+    for _ in range(count):
+        best, chosen = np.full(length + 1, np.inf), np.zeros(length + 1, int)
+        for size, cost in costs.items():
+            total = least[: length + 1 - size] + cost
+            better = total < best[size:]
+            best[size:][better], chosen[size:][better] = total[better], size
+        least = best
+        sizes.append(chosen)
+    cuts = [length]
+    for chosen in reversed(sizes):
+        cuts.append(cuts[-1] - int(chosen[cuts[-1]]))
+    return cuts[::-1]
+
+
 class ItemSearch:
-    """Finds the given items in texts."""
+    """Finds the given items in texts. An item is ``(id, text)`` or, cut beforehand, ``(id, text, cuts)``."""
 
-    def __init__(self, items: list[tuple[object, str]], max_error_rate: float = MAX_ERROR_RATE):
+    def __init__(self, items: list[tuple], max_error_rate: float = MAX_ERROR_RATE):
         self.items = []
         pieces: dict[str, list[tuple[int, int, str, str]]] = defaultdict(list)
-        for item_id, text in items:
+        for item_id, text, *own_cuts in items:
             text = normalised(text)
             if not text:
                 continue
             errors = int(len(text) * max_error_rate)
             paired = 0 < errors <= len(text) - 2
-            count = (errors + 2) // 2 * 2 if paired else errors + 1
-            cuts = [len(text) * i // count for i in range(count + 1)]
+            cuts = own_cuts[0] if own_cuts else piece_cuts(text, max_error_rate)
             for i, (start, end) in enumerate(zip(cuts, cuts[1:])):
                 after = text[end : cuts[i + 2]] if paired and i % 2 == 0 else ""
                 before = text[cuts[i - 1] : start][::-1] if paired and i % 2 else ""
@@ -128,11 +180,22 @@ def _windows(starts: list[int], length: int, errors: int) -> Iterator[tuple[int,
     yield begin, end
 
 
-def item_blocks(items: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[object, str]]]:
-    """The items ``(item_id, text)`` in lists of bounded size, whatever their number."""
+def item_blocks(
+    docs: DataFrame, items: DataFrame, max_error_rate: float, block_chars: int = BLOCK_CHARS
+) -> Iterator[list[tuple[object, str, list[int]]]]:
+    """The items ``(item_id, text, cuts)`` in lists of bounded size, whatever their number."""
+    grams = gram_counts(row["text"] for row in docs.select("text").limit(SAMPLE_DOCS).toLocalIterator())
+
+    def with_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [normalised(text) for text in batch.column("text").to_pylist()]
+            cuts = [piece_cuts(text, max_error_rate, grams) for text in texts]
+            yield with_column(with_column(batch, "text", texts, pa.string()), "cuts", cuts, pa.list_(pa.int32()))
+
+    known = items.select("item_id", "text").where(F.col("text").isNotNull())
     block, size = [], 0
-    for row in items.select("item_id", "text").where(F.col("text").isNotNull()).toLocalIterator():
-        block.append((row["item_id"], row["text"]))
+    for row in known.mapInArrow(with_cuts, known.schema.add("cuts", "array<int>")).toLocalIterator():
+        block.append(tuple(row))
         size += len(row["text"])
         if size >= block_chars:
             yield block
@@ -154,7 +217,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, max_error_rate: float = MAX_
     texts = docs.select("doc_id", "text")
     item_type = to_arrow_type(items.schema["item_id"].dataType)
     found = [
-        texts.mapInArrow(partial(_hits, block, item_type, max_error_rate), schema) for block in item_blocks(items)
+        texts.mapInArrow(partial(_hits, block, item_type, max_error_rate), schema) for block in item_blocks(docs, items, max_error_rate)
     ]
     return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)
 
@@ -191,7 +254,7 @@ def without_leaks(docs: DataFrame, items: DataFrame, max_error_rate: float = MAX
             texts = batch.column("text").to_pylist()
             yield batch.filter(pa.array([next(search.matches(text), None) is None for text in texts], pa.bool_()))
 
-    for block in item_blocks(items):
+    for block in item_blocks(docs, items, max_error_rate):
         docs = docs.mapInArrow(partial(clean, block), docs.schema)
     return docs
 

@@ -158,6 +158,30 @@ def test_search_misses_no_match_within_the_budget():
     assert 500 < hits < 2900
 
 
+def test_rare_pieces_miss_no_match_either():
+    """The texts are random letters."""
+    rng = random.Random(13)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 7))) for _ in range(60)]
+    say = lambda n: " ".join(rng.choices(words, k=n))
+    grams = benchmark_leaks.gram_counts([say(2000), None])
+    hits = 0
+    for _ in range(300):
+        item = say(rng.randint(3, 30))
+        cuts = benchmark_leaks.piece_cuts(item, 0.14, grams)
+        assert cuts[0] == 0 and cuts[-1] == len(item) and cuts == sorted(set(cuts))
+        assert len(cuts) == len(benchmark_leaks.piece_cuts(item, 0.14))
+        changed = list(item)
+        for _ in range(rng.randint(0, len(item) // 6)):
+            at = rng.randrange(len(changed))
+            changed[at : at + rng.randint(0, 1)] = rng.choices("abcd", k=rng.randint(0, 1))
+        text = benchmark_leaks.normalised(f"{say(5)} {''.join(changed)} {say(5)}")
+        want = benchmark_leaks.best_match(item, text, int(len(item) * 0.14))
+        found = list(benchmark_leaks.ItemSearch([(1, item, cuts)]).matches(text))
+        assert [m[1] for m in found] == ([want[0]] if want else [])
+        hits += bool(want)
+    assert 50 < hits < 300
+
+
 def test_changed_items_are_found_and_clean_documents_stay(spark, odd, none):
     item = "Which of these seven rivers runs north through three countries before it meets the sea, and where does it begin?"
     changed = item.replace("seven", "sevn").replace("north", "North  ").replace("meets", "reaches")[:-1]
