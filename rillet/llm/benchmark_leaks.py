@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, IntegerType
 
 from rillet.llm.batches import with_column
 
@@ -91,7 +92,7 @@ def piece_cuts(text: str, max_error_rate: float, grams: Counter | None = None) -
     ratios = [(grams[text[i : i + GRAM]] + 0.1) / (grams[text[i : i + GRAM - 1]] + 1) for i in range(length)]
     chain = np.concatenate([[0], np.cumsum(np.log(ratios))])
     costs = {}
-    for size in range(SHORTEST, LONGEST + 1):
+    for size in range(SHORTEST, min(LONGEST, length) + 1):
         starts = np.arange(length - size + 1)
         costs[size] = np.exp(first[starts] + chain[starts + size - GRAM + 1] - chain[starts])
     least, sizes = np.full(length + 1, np.inf), []
@@ -194,7 +195,8 @@ def item_blocks(
 
     known = items.select("item_id", "text").where(F.col("text").isNotNull())
     block, size = [], 0
-    for row in known.mapInArrow(with_cuts, known.schema.add("cuts", "array<int>")).toLocalIterator():
+    cut = known.mapInArrow(with_cuts, known.schema.add("cuts", ArrayType(IntegerType())))
+    for row in cut.toLocalIterator():
         block.append(tuple(row))
         size += len(row["text"])
         if size >= block_chars:
@@ -217,7 +219,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, max_error_rate: float = MAX_
     texts = docs.select("doc_id", "text")
     item_type = to_arrow_type(items.schema["item_id"].dataType)
     found = [
-        texts.mapInArrow(partial(_hits, block, item_type, max_error_rate), schema) for block in item_blocks(docs, items, max_error_rate)
+        texts.mapInArrow(partial(_hits, block, item_type, max_error_rate), schema)
+        for block in item_blocks(docs, items, max_error_rate)
     ]
     return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)
 
