@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, IntegerType
 
 from rillet.llm.batches import with_column
 
@@ -195,8 +194,8 @@ def item_blocks(
 
     known = items.select("item_id", "text").where(F.col("text").isNotNull())
     block, size = [], 0
-    cut = known.mapInArrow(with_cuts, known.schema.add("cuts", ArrayType(IntegerType())))
-    for row in cut.toLocalIterator():
+    item_type = known.schema["item_id"].dataType.simpleString()
+    for row in known.mapInArrow(with_cuts, f"item_id {item_type}, text string, cuts array<int>").toLocalIterator():
         block.append(tuple(row))
         size += len(row["text"])
         if size >= block_chars:
