@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from rillet.scratch import saved
 
 #: Rows per shard: bounds the memory of the task that holds it.
-SHARD_ROWS = 1 << 18
+SHARD_ROWS = 1 << 16
 #: A text with more than this share of all rows is joined without a shuffle; so there are fewer than 1 / share.
 HOT_SHARE = 0.001
 #: Marks per bucket, and moves before a filter counts as full.
