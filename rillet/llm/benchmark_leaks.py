@@ -29,7 +29,7 @@ MAX_ERROR_RATE = 0.14
 BLOCK_CHARS = 2_000_000
 
 #: The rarity of pieces is judged by so many characters, of so many documents at most. This changes the speed only.
-SAMPLE_CHARS, SAMPLE_DOCS = 300_000, 1_000
+SAMPLE_CHARS, SAMPLE_DOCS = 300_000, 200
 #: Characters of the sequences that are counted for it, and of a piece at least and at most.
 GRAM, SHORTEST, LONGEST = 5, 4, 20
 
@@ -184,7 +184,8 @@ def item_blocks(
     docs: DataFrame, items: DataFrame, max_error_rate: float, block_chars: int = BLOCK_CHARS
 ) -> Iterator[list[tuple[object, str, list[int]]]]:
     """The items ``(item_id, text, cuts)`` in lists of bounded size, whatever their number."""
-    grams = gram_counts(row["text"] for row in docs.select("text").limit(SAMPLE_DOCS).toLocalIterator())
+    sample = docs.select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).take(SAMPLE_DOCS)
+    grams = gram_counts(row["text"] for row in sample)
 
     def with_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
