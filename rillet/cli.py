@@ -16,9 +16,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillet.plans import freight, orders, profiles, sessions, survey, weather
+from rillet.plans import audience, freight, orders, profiles, sessions, survey, weather
 
-MODULES = [weather, orders, freight, survey, sessions, profiles]
+MODULES = [weather, orders, freight, survey, sessions, audience, profiles]
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

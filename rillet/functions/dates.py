@@ -72,6 +72,21 @@ def is_calendar_day(date_int: str | Column) -> Column:
     return (d >= F.lit(10000101)) & (d <= F.lit(99991231)) & (day >= 1) & (day <= month_length)
 
 
+def quote_date(week: str | Column) -> Column:
+    """The date of a quote: ``yyyy-MM-dd`` as written, ``WN-yyyy`` or ``WNN-yyyy`` as that ISO week's Monday.
+
+    NULL if there is no such day or week, and for spellings without a year, such as ``week10``.
+    """
+    w = _col(week)
+    iso_form = r"^W(\d{1,2})-(\d{4})$"
+    number = F.regexp_extract(w, iso_form, 1).try_cast("int")
+    fourth = F.make_date(F.regexp_extract(w, iso_form, 2).try_cast("int"), F.lit(1), F.lit(4))  # always in week 1
+    monday = F.date_add(F.date_sub(fourth, F.weekday(fourth)), (number - 1) * 7)
+    return F.when(w.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(w, "yyyy-MM-dd")).when(
+        F.weekofyear(monday) == number, monday
+    )
+
+
 def quote_week_start(week: str | Column) -> Column:
     """Monday of a quote week written ``yyyy-MM-dd`` or ``WNN-yyyy`` (ISO week NN of yyyy).
 

@@ -8,12 +8,14 @@ limit), so at most k rows per group and task cross the network.
 rows are range-partitioned and sorted, each slice counts its rows, and a running
 offset per slice (one row per slice) turns local positions into global ones.
 ``dense_rank`` is the position of a value among the distinct values.
-``running_total`` adds up all earlier rows in the same way, slice by slice.
+``running_total`` adds up all earlier rows in the same way, slice by slice, and
+``group_medians`` finds exact medians with it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -118,6 +120,28 @@ def dense_rank(
     unranked = df.where(F.col(value).isNull()).withColumn(rank, F.lit(None).cast("int"))
     return ranked.unionByName(unranked)
 
+
+def group_medians(df: DataFrame, group: Sequence[str], value: str, median: str) -> DataFrame:
+    """The exact lower median of ``value`` per group: of ``n`` values in order, the one at ``n / 2``, rounded up.
+
+    NULL values don't count; NULL is a group like any other. Equal values are counted first, and the
+    counts added up across the whole table in group order, so no group is gathered in one task.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_n"))
+    order = [F.asc(c) for c in (*group, value)]
+    summed, _ = saved(running_total(counts, order, "_n", "_before", "_total"), "medians")
+    groups = summed.groupBy(*(F.col(c).alias(f"_{c}") for c in group)).agg(
+        F.min("_before").alias("_start"), F.sum("_n").alias("_size")
+    )
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group), F.lit(True))
+    middle = F.col("_start") + F.floor((F.col("_size") + 1) / 2)
+    return (
+        summed.join(groups, same)
+        .where((F.col("_before") < middle) & (F.col("_before") + F.col("_n") >= middle))
+        .select(*group, F.col(value).alias(median))
+    )
+
+
 def running_total(df: DataFrame, order: Sequence[Column], value: str, before: str, total: str) -> DataFrame:
     """Add ``before``, the sum of ``value`` over all earlier rows, and ``total``, over all rows.
 

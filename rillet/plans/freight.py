@@ -10,11 +10,12 @@ scan inside one code-generated stage and never shuffles.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.functions.dates import quote_week_start
+from rillet.functions.dates import quote_date, quote_week_start
 from rillet.functions.text import QUOTE_FIELDS, dollar_amount, matches_quote, quote_fields
+from rillet.operators.importance import node_importance
 from rillet.operators.routes import cheapest_routes
 from rillet.scratch import new_run_folder, saved
 from rillet.sources.files import read_headerless_csv, read_table, read_text_lines
@@ -131,6 +132,38 @@ def vendor_quarter_prices(quotes: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
+def price_periods(quotes: DataFrame) -> DataFrame:
+    """Per lane and vendor, the price in force from day to day: one row per unbroken period of equal price.
+
+    The price at a date is the lowest dollar cost quoted then, and holds until the vendor's next
+    date on that lane. Quotes without a dollar cost or a dated week are left out. The windows run
+    over one row per lane, vendor and date.
+    """
+    keys = ["departure_zipcode", "arrival_zipcode", "vendor"]
+    by_date = Window.partitionBy(*keys).orderBy("valid_from")
+    return (
+        quotes.groupBy(*keys, quote_date("week").alias("valid_from"))
+        .agg(F.min("cost_usd").alias("cost_usd"))
+        .where(F.col("valid_from").isNotNull() & F.col("cost_usd").isNotNull())
+        .withColumn("_before", F.lag("cost_usd").over(by_date))
+        .where(~F.col("cost_usd").eqNullSafe(F.col("_before")))
+        .withColumn("valid_to", F.date_sub(F.lead("valid_from").over(by_date), 1))
+        .select(*keys, "cost_usd", "valid_from", "valid_to")
+    )
+
+
+def hub_importance(lines: DataFrame, text: str = "text") -> DataFrame:
+    """How much of the quoted freight network flows through each zip code.
+
+    A lane counts once however often it is quoted, at any price; lanes from a zip code to itself don't count.
+    """
+    fields = dict(zip(QUOTE_FIELDS, quote_fields(text)))
+    lanes = lines.where(matches_quote(text)).select(
+        fields["departure_zipcode"].alias("departure"), fields["arrival_zipcode"].alias("arrival")
+    )
+    return node_importance(lanes, "departure", "arrival").withColumnRenamed("node", "zipcode")
+
+
 def save_parsed(parsed: DataFrame, csv_folder: str, json_folder: str, mode: str = "errorifexists") -> None:
     """Write parsed quotes as headerless CSV and as JSON Lines."""
     write_csv(parsed, csv_folder, mode)
@@ -245,6 +278,16 @@ def vendor_quarterly_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vendor_quarter_prices(priced_quotes(_lines(spark, tables_dir)))
 
 
+def vendor_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price of every vendor and lane in force on any day, as periods."""
+    return price_periods(transfer_cost_amounts(spark, tables_dir))
+
+
+def freight_hub_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zip codes by their importance in the quoted freight network."""
+    return hub_importance(_lines(spark, tables_dir))
+
+
 def lane_cheapest_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cheapest vendor per lane, with its cost and first week."""
     return cheapest_vendor_per_lane(priced_quotes(_lines(spark, tables_dir)))
@@ -321,6 +364,26 @@ SELECT departure_zipcode, arrival_zipcode,
 FROM ({_PRICED_DUCKDB}) p WHERE cost_usd IS NOT NULL GROUP BY ALL
 """
 
+PRICE_PERIODS_DUCKDB = f"""
+WITH dated AS (
+  SELECT *, CASE
+      WHEN regexp_full_match(week, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(week AS DATE)
+      WHEN regexp_full_match(week, 'W\\d{{1,2}}-\\d{{4}}') THEN CAST(
+        TRY_STRPTIME(regexp_replace(week, 'W(\\d{{1,2}})-(\\d{{4}})', '\\2 \\1 1'), '%G %V %u') AS DATE)
+    END AS quoted_on
+  FROM ({_PRICED_DUCKDB})
+), prices AS (
+  SELECT departure_zipcode, arrival_zipcode, vendor, quoted_on, MIN(cost_usd) AS cost_usd
+  FROM dated WHERE quoted_on IS NOT NULL AND cost_usd IS NOT NULL GROUP BY ALL
+), changes AS (
+  SELECT * FROM prices
+  QUALIFY cost_usd IS DISTINCT FROM LAG(cost_usd) OVER (PARTITION BY departure_zipcode, arrival_zipcode, vendor ORDER BY quoted_on)
+)
+SELECT departure_zipcode, arrival_zipcode, vendor, cost_usd, quoted_on AS valid_from,
+  CAST(LEAD(quoted_on) OVER (PARTITION BY departure_zipcode, arrival_zipcode, vendor ORDER BY quoted_on) - 1 AS DATE) AS valid_to
+FROM changes
+"""
+
 WEEKLY_LANE_COSTS_DUCKDB = f"""
 SELECT departure_zipcode, arrival_zipcode,
        CASE WHEN regexp_full_match(week, '\\d{{4}}-\\d{{2}}-\\d{{2}}') AND try_strptime(week, '%Y-%m-%d') IS NOT NULL

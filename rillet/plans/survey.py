@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import distinct_tokens, split_answer
 from rillet.operators.itemsets import cross_pairs, frequent_itemsets, pair_counts
-from rillet.operators.ranking import top_k, top_k_per_group
-from rillet.scratch import checkpoint_root, new_run_folder
+from rillet.operators.ranking import group_medians, top_k, top_k_per_group
+from rillet.scratch import checkpoint_root, new_run_folder, saved
 from rillet.sources.files import read_csv_with_header, read_table
 from rillet.sources.sinks import write_csv
 
@@ -141,6 +141,33 @@ def yearly_pay(cell: str = "ConvertedCompYearly"):
     return F.when(text.rlike(r"^\d+$"), text.try_cast("decimal(38,0)"))
 
 
+def completed_pay(df: DataFrame) -> DataFrame:
+    """Every response with its stated yearly pay, or the median pay of comparable respondents.
+
+    Comparable are those with the same country and years of coding; if none of them states a pay,
+    those of the country, and then all. ``basis`` tells which: ``stated``, ``country_years``, ``country``
+    or ``all``. A pay is stated by 1 to 38 digits and nothing else. Countries and years are compared as
+    stored; NULL and ``NA`` are values like any other.
+    """
+    stated = F.when(F.col("ConvertedCompYearly").rlike(r"^[0-9]{1,38}\z"), F.col("ConvertedCompYearly"))
+    answers = one_row_per_response(df.select("ResponseId", "Country", "YearsCode", "ConvertedCompYearly"))
+    answers, _ = saved(
+        answers.select("ResponseId", "Country", "YearsCode", stated.try_cast("decimal(38,0)").alias("pay_stated")), "pay"
+    )
+    completed, bases = answers, ["stated"]
+    for basis, group in (("country_years", ("Country", "YearsCode")), ("country", ("Country",)), ("all", ())):
+        medians = group_medians(answers, group, "pay_stated", f"pay_{basis}")
+        medians = medians.select(*(F.col(c).alias(f"{basis}_{c}") for c in group), f"pay_{basis}")
+        same = [F.col(c).eqNullSafe(F.col(f"{basis}_{c}")) for c in group] or [F.lit(True)]
+        completed = completed.join(medians, same, "left")
+        bases.append(basis)
+    return completed.select(
+        "ResponseId",
+        F.coalesce(*(f"pay_{basis}" for basis in bases)).alias("pay"),
+        F.coalesce(*(F.when(F.col(f"pay_{basis}").isNotNull(), F.lit(basis)) for basis in bases)).alias("basis"),
+    )
+
+
 def median_pay_per_language(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per used language: respondents stating a yearly pay and their approximate median pay.
 
@@ -312,6 +339,11 @@ def language_growth_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return growth_gap(_survey(spark, tables_dir))
 
 
+def survey_pay_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every respondent's yearly pay, filled in from comparable respondents where none was given."""
+    return completed_pay(_survey(spark, tables_dir))
+
+
 def survey_responses_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per survey response."""
     return one_row_per_response(_survey(spark, tables_dir))
@@ -394,6 +426,24 @@ SELECT ResponseId,
 FROM survey_responses
 """
 
+COMPLETED_PAY_DUCKDB = """
+WITH answers AS (
+  SELECT DISTINCT ResponseId, Country, YearsCode,
+    CASE WHEN regexp_full_match(ConvertedCompYearly, '[0-9]{1,38}') THEN CAST(ConvertedCompYearly AS DECIMAL(38,0)) END AS own
+  FROM survey_responses
+), medians AS (
+  SELECT *,
+    quantile_disc(own, 0.5) OVER (PARTITION BY Country, YearsCode) AS alike,
+    quantile_disc(own, 0.5) OVER (PARTITION BY Country) AS compatriots,
+    quantile_disc(own, 0.5) OVER () AS everybody
+  FROM answers
+)
+SELECT ResponseId, COALESCE(own, alike, compatriots, everybody) AS pay,
+  CASE WHEN own IS NOT NULL THEN 'stated' WHEN alike IS NOT NULL THEN 'country_years'
+       WHEN compatriots IS NOT NULL THEN 'country' WHEN everybody IS NOT NULL THEN 'all' END AS basis
+FROM medians
+"""
+
 LANGUAGE_GROWTH_GAP_DUCKDB = """
 WITH r AS (SELECT DISTINCT ResponseId, LanguageHaveWorkedWith AS h, LanguageWantToWorkWith AS w
            FROM survey_responses),

@@ -9,6 +9,13 @@ station costs one partial row per task, not its whole share of the table.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import combinations_with_replacement
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -224,6 +231,66 @@ def daily_series(df: DataFrame, missing: float = -9999.0) -> DataFrame:
     )
 
 
+def temperature_trend(df: DataFrame, min_days: int = 365, missing: float = -9999.0) -> DataFrame:
+    """Per station: the yearly trend of its daily lowest TMIN, the range of its season, and what is left.
+
+    The readings are fitted by a straight line plus a yearly wave, with the smallest sum of
+    squares. All that a fit needs are sums over the station's days, so Spark adds those up and
+    one small system of equations per station is solved. Times and readings count from the
+    station's mean, which keeps the sums exact enough for any years. The three results are NULL for
+    stations with readings on fewer than ``min_days`` days.
+    """
+    temp = F.col("temperature")
+    usable = _measure(df, "TMIN").where(
+        temp.isNotNull() & ~F.isnan(temp) & (F.abs(temp) < float("inf")) & (temp != F.lit(missing)) & is_calendar_day("date")
+    )
+    station = Window.partitionBy("stationID")
+    day = F.try_to_date(F.col("date").cast("string"), "yyyyMMdd")
+    years = F.datediff(day, F.lit("2000-01-01").cast("date")) / F.lit(365.25)
+    days = (
+        usable.groupBy("stationID", "date")
+        .agg(F.min("temperature").cast("double").alias("_reading"))
+        .select("stationID", years.alias("_years"), "_reading")
+        .select(
+            "stationID",
+            F.lit(1.0).alias("_one"),
+            (F.col("_years") - F.avg("_years").over(station)).alias("_time"),
+            F.cos(2 * math.pi * F.col("_years")).alias("_cos"),
+            F.sin(2 * math.pi * F.col("_years")).alias("_sin"),
+            (F.col("_reading") - F.avg("_reading").over(station)).alias("_reading"),
+        )
+    )
+    products = [F.sum(F.col(a) * F.col(b)).alias(f"{a}{b}") for a, b in combinations_with_replacement(_FIT_TERMS, 2)]
+    sums = days.groupBy("stationID").agg(F.count(F.lit(1)).alias("days"), *products)
+    return sums.mapInArrow(
+        partial(_fitted, min_days),
+        "stationID string, days long, trend_per_year double, season_range double, residual_std double",
+    )
+
+
+_FIT_TERMS = ("_one", "_time", "_cos", "_sin", "_reading")
+
+
+def _fitted(min_days: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Solve the normal equations of all stations of a batch at once."""
+    for batch in batches:
+        days = batch.column("days").to_numpy()
+        sums = np.empty((len(days), 5, 5))
+        for (i, a), (j, b) in combinations_with_replacement(enumerate(_FIT_TERMS), 2):
+            sums[:, i, j] = sums[:, j, i] = batch.column(f"{a}{b}").to_numpy(zero_copy_only=False)
+        enough = days >= min_days
+        sums = sums[enough]
+        fit = np.linalg.solve(sums[:, :4, :4], sums[:, :4, 4:])[:, :, 0]
+        left = sums[:, 4, 4] - (fit * sums[:, :4, 4]).sum(axis=1)
+        results = np.full((3, len(days)), np.nan)
+        results[:, enough] = fit[:, 1], 2 * np.hypot(fit[:, 2], fit[:, 3]), np.sqrt(np.maximum(left, 0) / days[enough])
+        columns = [pa.array(column, pa.float64(), mask=~enough) for column in results]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("stationID"), batch.column("days"), *columns],
+            ["stationID", "days", "trend_per_year", "season_range", "residual_std"],
+        )
+
+
 # ---- the SQL form --------------------------------------------------------------
 
 LOWEST_TMIN_SQL = """
@@ -356,6 +423,11 @@ def station_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_series(_weather(spark, tables_dir))
 
 
+def station_temperature_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each station's low temperatures rise or fall over the years, without the season."""
+    return temperature_trend(_weather(spark, tables_dir))
+
+
 # ---- DuckDB statements that state the same results, used by the tests ------------
 
 LOWEST_TMIN_PER_STATION_DUCKDB = """

@@ -92,6 +92,7 @@ BOUNDED_SINGLE_PARTITION = {
     "top_customers_by_spend": "numbers the ten best rows only",
     "customer_spend_rank": "sums one row per range slice for the rank offsets",
     "user_session_intervals": "sums one row per range slice for the position offsets",
+    "survey_pay_completion": "adds up one partial count per task for the median of all",
     "language_growth_gap": "adds up one count of responses per task",
     "customer_basket_affinity": "adds up one count of customers per task",
     "item_revenue_classes": "sums one row per range slice for the running total",

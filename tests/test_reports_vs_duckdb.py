@@ -35,6 +35,7 @@ CASES = [
     (freight.vendor_quote_counts, freight.QUOTES_PER_VENDOR_DUCKDB),
     (freight.lane_cheapest_vendor, freight.CHEAPEST_VENDOR_PER_LANE_DUCKDB),
     (freight.lane_weekly_costs, freight.WEEKLY_LANE_COSTS_DUCKDB),
+    (freight.vendor_price_history, freight.PRICE_PERIODS_DUCKDB),
     (survey.top_languages_used, survey.TOP_50_USED_DUCKDB),
     (survey.top_languages_wanted, survey.TOP_50_WANTED_DUCKDB),
     (survey.language_have_want_counts, survey.USED_AND_WANTED_MENTIONS_DUCKDB),
@@ -43,6 +44,7 @@ CASES = [
     (survey.language_pair_counts, survey.USED_LANGUAGE_PAIRS_DUCKDB),
     (survey.have_want_transitions, survey.HAVE_WANT_RESPONDENTS_DUCKDB),
     (survey.survey_responses_dedup, survey.ONE_ROW_PER_RESPONSE_DUCKDB),
+    (survey.survey_pay_completion, survey.COMPLETED_PAY_DUCKDB),
     (survey.language_growth_gap, survey.LANGUAGE_GROWTH_GAP_DUCKDB),
     (sessions.channel_session_counts, sessions.JOINED_ROWS_PER_CHANNEL_DUCKDB),
     (sessions.monthly_active_users, sessions.USERS_PER_MONTH_DUCKDB),
