@@ -17,7 +17,8 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -32,6 +33,9 @@ TRAIN_PAGES = 200
 #: Number and depth of the trees, learning rate, and feature thresholds to try.
 TREES, DEPTH, RATE, CUTS = 40, 3, 0.3, 24
 
+#: Characters of pages that are judged together: bounds a task's memory.
+BATCH_CHARS = 1_000_000
+
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that never hold text of the page.
 _SILENT = frozenset("head script style noscript template svg iframe object select textarea button title".split())
@@ -44,6 +48,8 @@ _INLINE = frozenset(
     "a abbr b bdi bdo br cite code data dfn em font i img kbd label mark q s samp small span strike strong sub sup "
     "time tt u var wbr".split()
 )
+#: Blocks that belong to the run of text they stand in.
+_PLAIN = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre".split())
 #: Elements that a start tag of the key closes, up to the nearest list, table or section.
 _CLOSES = {
     "li": {"li"},
@@ -74,7 +80,11 @@ _TOKENS = {
 _TOKEN_OF = {word: i for i, words in enumerate(_TOKENS.values()) for word in words.split()}
 _TAGS = "article main section div p h1 h2 h3 ul ol li table blockquote pre figure nav header footer aside form".split()
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.DOTALL)
+#: Only the first character after ``=`` can open a quoted value; other quotes are plain characters.
+_VALUE = r"""=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?"""
+_MARKUP = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|{_VALUE})*+)(?:>|\Z)", re.DOTALL
+)
 _ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _WORD_END = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
 
@@ -95,24 +105,21 @@ def parse(page: str | None) -> list[Node]:
     """The elements of a page in document order, parents first; the first one is the page."""
     page = re.sub(r"</?\Z", "", page or "")  # a page may be cut off within a tag
     nodes, open_nodes, at = [Node("html", -1, 0)], [0], 0
+    places: dict[str, list[int]] = defaultdict(list)  # where each tag stands in open_nodes, so that nothing is searched
 
-    def close(tag: str) -> None:
-        for i in range(len(open_nodes) - 1, 0, -1):
-            if nodes[open_nodes[i]].tag == tag:
-                del open_nodes[i:]
-                return
+    def last(tags: Iterable[str]) -> int:
+        return max((places[tag][-1] for tag in tags if places[tag]), default=0)
 
-    def close_near(tags: set[str], scopes: frozenset[str]) -> None:
-        for i in range(len(open_nodes) - 1, 0, -1):
-            if nodes[open_nodes[i]].tag in tags:
-                del open_nodes[i:]
-                return
-            if nodes[open_nodes[i]].tag in scopes:
-                return
+    def close(tags: Iterable[str], scopes: Iterable[str] = ()) -> None:
+        """Close the last open element with one of the tags, and all inside it, unless a scope begins after it."""
+        place = last(tags)
+        if place and place >= last(scopes):
+            while len(open_nodes) > place:
+                places[nodes[open_nodes.pop()].tag].pop()
 
     def end_head() -> None:
         if nodes[open_nodes[-1]].tag == "head":
-            open_nodes.pop()
+            close(["head"])
 
     while at < len(page):
         mark = _MARKUP.search(page, at)
@@ -128,16 +135,16 @@ def parse(page: str | None) -> list[Node]:
             continue
         tag = mark[2].lower()
         if mark[1]:
-            close(tag)
+            close([tag])
             continue
         if tag not in _IN_HEAD:
             end_head()
         if tag in ("html", "body"):
             continue
         if tag in _ENDS_PARAGRAPH:
-            close_near({"p"}, _SCOPES)
+            close(["p"], _SCOPES)
         if tag in _CLOSES:
-            close_near(_CLOSES[tag], _SCOPES - {"td", "th"} if tag in ("tr", "td", "th") else _SCOPES)
+            close(_CLOSES[tag], _SCOPES - {"td", "th"} if tag in ("tr", "td", "th") else _SCOPES)
         parent = open_nodes[-1]
         nodes[parent].parts.append(len(nodes))
         nodes.append(Node(tag, parent, nodes[parent].depth + 1, _tokens(mark[3]), attributes=mark[3]))
@@ -145,6 +152,7 @@ def parse(page: str | None) -> list[Node]:
             end = re.compile(rf"</{tag}[\s/>]", re.IGNORECASE).search(page, at)
             at = end.start() if end else len(page)
         elif tag not in _VOID and not mark[3].endswith("/"):
+            places[tag].append(len(open_nodes))
             open_nodes.append(len(nodes) - 1)
     return nodes
 
@@ -244,10 +252,27 @@ class BoostedTrees:
         return total
 
 
+def _with_siblings(nodes: list[Node], log_odds: np.ndarray) -> np.ndarray:
+    """The odds, with plain blocks judged together with those beside them, by length.
+
+    A short heading or list item says little by itself. Blocks that name their purpose stand alone.
+    """
+    together: dict[int, list[int]] = defaultdict(list)
+    for i, node in enumerate(nodes):
+        if node.tag in _PLAIN and not node.tokens:
+            together[node.parent].append(i)
+    shared = log_odds.copy()
+    for blocks in together.values():
+        if len(blocks) > 1:
+            lengths = [1 + sum(len(part) for part in nodes[i].parts if isinstance(part, str)) for i in blocks]
+            shared[blocks] = np.average(log_odds[blocks], weights=lengths)
+    return shared
+
+
 def decode(nodes: list[Node], log_odds: np.ndarray) -> np.ndarray:
     """The likeliest choice of kept elements in which all around a kept element is kept too."""
     follows = [node.tag in _INLINE for node in nodes]  # parts of a line stay or go with it
-    keep_gain = np.where(follows, 1e-9, log_odds)
+    keep_gain = np.where(follows, 1e-9, _with_siblings(nodes, log_odds))
     keep_gain[[node.tag in _SILENT for node in nodes]] = -np.inf
     gain = keep_gain.copy()
     for i in range(len(nodes) - 1, 0, -1):
@@ -309,10 +334,9 @@ def main_texts(pages: list[str | None], model: BoostedTrees) -> list[str]:
 
 def layouts(pages: list[list[Node]], rng: np.random.Generator) -> Iterator[str]:
     """Pages in other layouts, made of the texts of given ones; ``data-main`` marks the article, ``data-rest`` the rest."""
-    texts = [[_text(nodes, i) for i, node in enumerate(nodes) if node.tag == "p"] for nodes in pages]
-    texts = [[html.escape(text) for text in own if text] for own in texts]
+    texts = [[html.escape(text) for text in _texts(nodes, "p") if text] for nodes in pages]
     texts = [own for own in texts if own]
-    links = [html.escape(_text(nodes, i)) for nodes in pages for i, node in enumerate(nodes) if node.tag == "a"]
+    links = [html.escape(text) for nodes in pages for text in _texts(nodes, "a")]
     links = links or ["more", "next"]
     pick = lambda options: options[int(rng.integers(len(options)))]
     some = lambda low, high: range(int(rng.integers(low, high)))
@@ -343,11 +367,14 @@ def layouts(pages: list[list[Node]], rng: np.random.Generator) -> Iterator[str]:
         lambda: junk("notice", "div", f"<p>{note()}</p><button>{pick(links)}</button>"),
     ]
     for own in texts:
+        if rng.random() < 0.25:  # hardly any text
+            own = [text[: int(rng.integers(5, 40))] for text in own[: int(rng.integers(1, 3))]]
         body = [f"<p>{text}</p>" for text in own]
         if rng.random() < 0.5:
             body.insert(int(rng.integers(len(body) + 1)), pick([f"<h2>{note()[:40]}</h2>", f"<blockquote>{note()}</blockquote>"]))
         if rng.random() < 0.4:
-            body.append("<ul>" + "".join(f"<li>{note()}</li>" for _ in some(1, 5)) + "</ul>")
+            length = pick([12, 200])
+            body.insert(int(rng.integers(len(body) + 1)), "<ul>" + "".join(f"<li>{note()[:length]}</li>" for _ in some(1, 5)) + "</ul>")
         if rng.random() < 0.4:
             body.insert(int(rng.integers(len(body) + 1)), pick([*simple, side, form, talk])())
         tag = pick(["article", "main", "div", "section"])
@@ -356,12 +383,30 @@ def layouts(pages: list[list[Node]], rng: np.random.Generator) -> Iterator[str]:
         top = junk("edge", "header", pick([f"<h1>{pick(links)}</h1>", f"<p>{note()}</p>"]) + menu() * int(rng.integers(2)))
         before = [top, menu(), *(pick([*simple, side, form])() for _ in some(0, 3))]
         after = [*(pick([*simple, side, form, talk])() for _ in some(0, 4)), junk("edge", "footer", f"&copy; {note()}")]
+        if rng.random() < 0.2:  # laid out with a table
+            main = f"<td data-main>{pick(['', f'<h2>{note()[:20]}</h2>'])}{''.join(body)}</td>"
+            cells = [f"<td data-rest>{menu()}</td>", main, f"<td data-rest>{side()}</td>"]
+            yield f"<table><tr><td data-rest>{top}</td></tr><tr>{''.join(cells[int(rng.integers(2)):])}</tr></table>"
+            continue
         page = "".join([*before, main, *after])
         yield f'<div class="{pick(["page", "wrapper", "container"])}">{page}</div>' if rng.random() < 0.5 else page
 
 
-def _text(nodes: list[Node], i: int) -> str:
-    return " ".join("".join(part if isinstance(part, str) else _text(nodes, part) for part in nodes[i].parts).split())
+def _texts(nodes: list[Node], tag: str) -> list[str]:
+    """The texts of all elements with the tag, but for those inside another one."""
+    inside, found = [False] * len(nodes), []
+    for i, node in enumerate(nodes):
+        inside[i] = node.tag == tag or (i > 0 and inside[node.parent])
+        if node.tag == tag and not (i > 0 and inside[node.parent]):
+            pieces, left = [], [i]
+            while left:
+                part = left.pop()
+                if isinstance(part, str):
+                    pieces.append(part)
+                else:
+                    left += reversed(nodes[part].parts)
+            found.append(" ".join("".join(pieces).split()))
+    return found
 
 
 _REST = frozenset("nav header footer aside form".split())
@@ -403,16 +448,22 @@ def with_main_text(pages: DataFrame, model: BoostedTrees, text_col: str = "text"
     """``pages`` with the main text of ``html`` in ``text_col`` (replaced if it exists).
 
     Character references are decoded, each block is one line, and nothing of the article is
-    left out. The text is empty if the page is NULL, empty or has none.
+    left out. The text is empty if the page is NULL, empty or has none. Repeated pages get the
+    same text each; an empty table gives an empty one.
     """
     shared = pages.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in pages.columns if c.lower() != text_col.lower()]
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for start in range(0, batch.num_rows, 256):
-                texts += main_texts(batch.column("html").slice(start, 256).to_pylist(), shared.value)
+            texts, pages_now, size = [], [], 0
+            for page in batch.column("html"):
+                pages_now.append(page.as_py())
+                size += len(pages_now[-1] or "")
+                if size > BATCH_CHARS:
+                    texts += main_texts(pages_now, shared.value)
+                    pages_now, size = [], 0
+            texts += main_texts(pages_now, shared.value)
             yield with_column(batch, text_col, texts, pa.string())
 
     return pages.select(*kept).mapInArrow(of_batches, pages.select(*kept).schema.add(text_col, "string"))

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -343,6 +344,40 @@ def test_head_without_end_tag_keeps_the_article():
         assert page_text.blocks_of(nodes, page_text.decode(nodes, np.ones(len(nodes)))) == "Some text"
 
 
+def _whole_text(page):
+    nodes = page_text.parse(page)
+    return page_text.blocks_of(nodes, page_text.decode(nodes, np.ones(len(nodes))))
+
+
+def test_stray_quotes_in_tags_lose_no_text():
+    assert _whole_text("<p title=it's>He said it isn't so.</p><p>More</p>") == "He said it isn't so.\nMore"
+    assert _whole_text('<p>A <a title=5">link</a> and <i data-x="a>b" y=\'c>"d\'>more</i></p>') == "A link and more"
+    assert _whole_text('<p class="x>never closed</p><p>More</p>') == "never closed\nMore"
+
+
+def test_large_pages_of_unclosed_tags_take_little_time():
+    started = time.process_time()
+    for page in ("<p><td>" + "<b>" * 200_000 + "<hr>" * 100_000, "<a><div>" * 120_000, "<p>x<b>" * 140_000, '<i a="' * 160_000):
+        assert len(page) > 900_000 and page_text.parse(page)
+    assert time.process_time() - started < 60
+
+
+def test_short_blocks_and_deep_pages(spark):
+    """The pages are made up for this test; one of those to learn from has thousands of unclosed tags."""
+    rng = random.Random(11)
+    say = lambda n: " ".join("".join(rng.choices("abcdefg", k=rng.randint(2, 8))) for _ in range(n)) + "."
+    menu = "<nav><ul>" + "<li><a href=x>Go on</a></li>" * 5 + "</ul></nav>"
+    rows = [(i, f"{menu}<article><h1>{say(4)}</h1>{''.join(f'<p>{say(40)}</p>' for _ in range(5))}</article><footer>us</footer>") for i in range(60)]
+    rows.append((60, f"<article><p>{'<b>' * 3000}deep</article>"))
+    model = page_text.fit_main_text(spark.createDataFrame(rows, "page_id long, html string"))
+    first, second = say(50), say(60)
+    listed = f"{menu}<article><h1>News</h1><p>{first}</p><ul><li>Steel<li>Stone</ul><p>{second}</p></article>"
+    laid_out = f"<table><tr><td>{menu}</td><td><h2>News</h2><p>{first}</p><p>{second}</p></td></tr></table>"
+    assert page_text.main_texts([listed, laid_out, rows[60][1]], model) == [
+        f"News\n{first}\nSteel\nStone\n{second}", f"News\n{first}\n{second}", "deep"
+    ]
+
+
 def test_digest_of_conversations(spark):
     rows = [(1, 1, "assistant", "b"), (1, 0, "user", None), (2, None, None, "x")]
     stored = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
