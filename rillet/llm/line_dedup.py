@@ -27,6 +27,8 @@ from rillet.scratch import saved
 MIN_CHARS = 10
 #: Bits of each filter (16 MB). More lines than bits mean more suspects, not other results.
 FILTER_BITS = 1 << 27
+#: A line in more than this share of all suspected rows is very common.
+HOT_SHARE = 0.001
 #: The filters travel in pieces of this many bytes; pieces without a bit are left out.
 PIECE_BYTES = 1 << 16
 
@@ -57,15 +59,21 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, filter_bits
     """
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     suspects, _ = saved(_suspects(texts, min_chars, filter_bits), "suspected-lines")
-    holders = (
+    holders, _ = saved(
         suspects.groupBy("line")
-        .agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last"))
-        .where(F.col("holder") < F.col("last"))
+        .agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last"), F.count("*").alias("documents"))
+        .where(F.col("holder") < F.col("last")),
+        "repeated-lines",
     )
+    # The very common lines, fewer than 1 / HOT_SHARE, are joined where the documents are, not in one task each.
+    is_hot = F.col("documents") > HOT_SHARE * suspects.count()
+    common = F.broadcast(holders.where(is_hot).select("line", "holder"))
+    others = suspects.join(common, "line", "left_anti").join(holders.where(~is_hot).select("line", "holder"), "line")
     kept = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
     drop_col = unused_name(kept, "lines_to_drop")
     to_drop = (
-        suspects.join(holders, "line")
+        suspects.join(common, "line")
+        .unionByName(others)
         .where(F.col("doc_id") != F.col("holder"))
         .groupBy("doc_id")
         .agg(F.collect_set("line").alias(drop_col))

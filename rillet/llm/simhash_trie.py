@@ -82,11 +82,14 @@ def near_duplicate_groups(
 def keep_first_of_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is the smallest of its near-duplicate group.
 
-    Rows with a NULL ``doc_id`` are kept: there is no telling which of them is first.
+    Rows with a NULL ``doc_id`` are kept: there is no telling which of them is first. Of rows that
+    are equal in all columns, one stays.
     """
-    groups = near_duplicate_groups(docs, "doc_id", "text", shingle_words, max_distance)
+    groups, _ = saved(near_duplicate_groups(docs, "doc_id", "text", shingle_words, max_distance), "groups")
     later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.groupBy("doc_id").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.distinct()
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -76,6 +76,13 @@ def test_lines_stay_only_in_the_first_document(odd):
     assert (1, "", 0) in kept
 
 
+def test_common_lines_join_like_others(odd, monkeypatch):
+    usual = sorted(map(str, line_dedup.drop_repeated_lines(odd).collect()))
+    for share in (0, 1):  # all lines are very common, or none is
+        monkeypatch.setattr(line_dedup, "HOT_SHARE", share)
+        assert sorted(map(str, line_dedup.drop_repeated_lines(odd).collect())) == usual
+
+
 def test_few_filter_bits_change_no_result(spark):
     rng = random.Random(2)
     rows = [(i, "\n".join(f"line number {rng.randrange(300)}" for _ in range(5))) for i in range(200)]
@@ -120,7 +127,7 @@ def test_split_subtrees_give_the_same_groups(spark, monkeypatch):
 
 def test_first_of_near_duplicates_stays(odd):
     kept = [r["doc_id"] for r in simhash_trie.keep_first_of_groups(odd).collect()]
-    assert sorted(kept, key=str) == [1, 3, 5, 5, 6, None]
+    assert sorted(kept, key=str) == [1, 3, 5, 6, None]
 
 
 def _edit_distance(item, text):
