@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm import benchmark_leaks, language_id, line_dedup, packing, simhash_trie
-from rillet.scratch import saved
+from rillet.scratch import discard, saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages; return the packed pieces."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Take ``documents`` through all stages; return the packed pieces.
+
+    What a stage kept is removed once the next one has written its own result.
+    """
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        docs, _ = saved(stage(spark, docs, sf_dir), f"corpus-{name}")
+        docs, folder = saved(stage(spark, docs, sf_dir), f"corpus-{name}")
+        if before:
+            discard(spark, before)
+        before = folder
     return docs
