@@ -16,9 +16,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillet.plans import audience, events, freight, orders, profiles, sessions, survey, weather
+from rillet.plans import audience, events, freight, orders, profiles, recommendations, sessions, survey, weather
 
-MODULES = [weather, orders, freight, survey, sessions, audience, events, profiles]
+MODULES = [weather, orders, freight, survey, sessions, audience, events, recommendations, profiles]
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
